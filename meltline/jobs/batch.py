@@ -190,3 +190,14 @@ def sql_elapsed_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
     from meltline.plans.sql_blocks import SCRAP_AND_BLOW_TEMPLATE, sql_block
     return sql_block(spark, _t(spark, data_dir), SCRAP_AND_BLOW_TEMPLATE, split="train")
+
+
+def prediction_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the test spine as a prediction file and read it back in file order."""
+    import os
+    from meltline.session import work_dir
+    from meltline.sources.sink import read_predictions_csv, write_predictions_csv
+    path = os.path.join(work_dir(spark, "predictions"), "sample_submission.csv")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    write_predictions_csv(_t(spark, data_dir).sample_submission, path)
+    return read_predictions_csv(spark, path)

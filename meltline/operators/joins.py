@@ -22,6 +22,17 @@ Condition = Callable[[DataFrame, DataFrame], Column]
 _HOW = {"inner", "left", "left_semi", "left_anti"}
 
 
+_ROW_COUNTS: dict[tuple[int, int], int] = {}
+
+
+def counted_rows(df: DataFrame) -> int:
+    """Row count of ``df``, remembered per session and analysed plan so repeated checks cost one job."""
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    return _ROW_COUNTS[key]
+
+
 def _plain_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str,
                 condition: Condition | None) -> DataFrame:
     cond = None
@@ -53,7 +64,7 @@ def keyed_join(fact: DataFrame, dim: DataFrame, keys: str | Sequence[str], how:
     if clash and how not in ("left_semi", "left_anti"):
         raise ValueError(f"dimension columns clash with fact columns: {sorted(clash)}")
 
-    dim_rows = dim.count()
+    dim_rows = counted_rows(dim)
     if dim_rows <= broadcast_rows:
         return _plain_join(fact, F.broadcast(dim), keys, how, condition)
 
@@ -67,7 +78,7 @@ def keyed_join(fact: DataFrame, dim: DataFrame, keys: str | Sequence[str], how:
 
     hot_keys = fact.sparkSession.createDataFrame(hot, per_key.schema)
     hot_dim = dim.join(F.broadcast(hot_keys), keys, "left_semi")
-    if hot_dim.count() > broadcast_rows:
+    if counted_rows(hot_dim) > broadcast_rows:
         return _plain_join(fact, dim, keys, how, condition)
     hot_fact = fact.join(F.broadcast(hot_keys), keys, "left_semi")
     cold_fact = fact.join(F.broadcast(hot_keys), keys, "left_anti")
