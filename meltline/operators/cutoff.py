@@ -27,7 +27,12 @@ def before_cutoff(events: DataFrame, header: DataFrame, time_col: str, key: str
     dropped. Columns and repeated rows are kept as they are.
     """
     cutoffs = heat_cutoffs(header, key)
-    return keyed_join(events.where(F.col(time_col).isNotNull()), cutoffs, key, "left_semi",
+    timed = events.where(F.col(time_col).isNotNull())
+    if events.isStreaming:
+        # Stream-static join: each micro-batch probes the broadcast or shuffled cutoffs.
+        return timed.join(cutoffs, (timed[key] == cutoffs[key]) & (timed[time_col] < cutoffs[CUTOFF]),
+                          "left_semi")
+    return keyed_join(timed, cutoffs, key, "left_semi",
                       condition=lambda f, d: f[time_col] < d[CUTOFF], **join_opts)
 
 

@@ -84,14 +84,17 @@ def _rule_measure(kind: str, text: str, measure: str) -> Column:
     return F.coalesce(F.sum(F.when(match, per_row)), F.lit(0).cast("long"))
 
 
-def operation_features(tables: PlantTables, operations: DataFrame | None = None) -> DataFrame:
+def operation_features(tables: PlantTables, operations: DataFrame | None = None,
+                       streaming: bool = False) -> DataFrame:
     """Oxygen total and per-label counts and durations of operations that ended before the heat's end.
 
     One row per spine heat with at least one such operation. Durations are whole minutes or rounded seconds
     per operation, summed afterwards; a label with no operation gives 0.
     """
     kept = pre_cutoff_operations(tables) if operations is None else operations
-    kept = keyed_join(kept, spine_keys(tables), KEY, "left_semi")
+    keys = spine_keys(tables)
+    kept = kept.join(keys, KEY, "left_semi") if streaming or kept.isStreaming else keyed_join(
+        kept, keys, KEY, "left_semi")
     aggs = [F.sum(F.coalesce(F.col("O2"), F.lit(0.0))).alias("sum_O2")]
     aggs += [_rule_measure(kind, text, measure).alias(name) for name, kind, text, measure in OPERATION_RULES]
     return kept.groupBy(KEY).agg(*aggs)
@@ -134,7 +137,8 @@ BLOW_T_COLUMNS = ("avg_t_produvka", "std_t_produvka", "min_t_produvka",
                   "percentile_10_produvka", "percentile_90_produvka")
 
 
-def _temperature_stats(values: DataFrame, heats: DataFrame) -> DataFrame:
+def temperature_stats(values: DataFrame, heats: DataFrame) -> DataFrame:
+    """Blow temperature statistics of ``values`` (NPLV, T) for every heat in ``heats`` (NULL if none)."""
     stats = values.groupBy(KEY).agg(
         F.avg("T").alias("avg_t_produvka"),
         F.stddev_samp("T").alias("std_t_produvka"),
@@ -157,7 +161,7 @@ def blow_temperature_features(tables: PlantTables, once: bool = False) -> DataFr
     how = "left_semi" if once else "inner"
     in_blow = interval_pairs(readings, blows(tables).select(KEY, "VR_NACH", "VR_KON"),
                              "Time", "VR_NACH", "VR_KON", how=how)
-    return _temperature_stats(in_blow.select(KEY, "T"), heats)
+    return temperature_stats(in_blow.select(KEY, "T"), heats)
 
 
 def blow_flow_features(tables: PlantTables) -> DataFrame:
