@@ -17,7 +17,7 @@ from meltline.session import materialize
 
 POS = "_pos"        # 0-based position of the row's first unit in its group
 GROUP_N = "_group_n"  # total weight of the group
-_PID, _W = "_pid", "_w"
+_PID, _W = "_pid", "_unit_weight"
 
 
 def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
