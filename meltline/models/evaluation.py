@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,3 +90,23 @@ def persistence_hit_rate(labels: DataFrame, key: str = KEY, targets: tuple[str,
         F.coalesce(F.col("tst_hits"), F.lit(0).cast("long")).alias("tst_hits"),
         F.coalesce(F.col("c_hits"), F.lit(0).cast("long")).alias("c_hits"),
         "hit_rate")
+
+
+
+class HitRateEvaluator(Evaluator):
+    """Spark ML evaluator of the tolerance hit rate over ``<target>`` and ``<target>_pred`` columns.
+
+    Larger is better, so it can drive ``CrossValidator`` model selection directly.
+    """
+
+    def __init__(self, tolerances: Mapping[str, float] = TOLERANCES, suffix: str = "_pred"):
+        super().__init__()
+        self.tolerances = dict(tolerances)
+        self.suffix = suffix
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        row = hit_rate_by(dataset.withColumn("_all", F.lit(1)), ["_all"], self.tolerances, self.suffix).first()
+        return float("nan") if row is None or row["hit_rate"] is None else float(row["hit_rate"])
+
+    def isLargerBetter(self) -> bool:
+        return True

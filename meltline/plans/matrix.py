@@ -40,10 +40,25 @@ def block_frames(tables: PlantTables) -> dict[str, DataFrame]:
 def feature_matrix(tables: PlantTables, split: str) -> DataFrame:
     """NPLV, TST, C, the static columns, then the operation, addition, gas and blow features (90 columns)."""
     spine = model_spine(tables, split).select(KEY, *TARGETS)
-    matrix = fe.static_features(tables, spine)
-    for block in block_frames(tables).values():
-        matrix = matrix.join(block, KEY, "left")
-    return matrix
+    return merge_blocks(fe.static_features(tables, spine), list(block_frames(tables).values()))
+
+
+def merge_blocks(spine: DataFrame, blocks: list[DataFrame], key: str = KEY) -> DataFrame:
+    """Left-join per-heat blocks onto the spine in order; a column name appearing twice is an error."""
+    seen = set(spine.columns)
+    out = spine
+    for block in blocks:
+        clash = (set(block.columns) - {key}) & seen
+        if clash:
+            raise ValueError(f"feature blocks repeat columns: {sorted(clash)}")
+        seen |= set(block.columns)
+        out = out.join(block, key, "left")
+    return out
+
+
+def preview(df: DataFrame, n: int = 500, key: str = KEY) -> DataFrame:
+    """The first ``n`` rows in key order, so a preview is the same on every run."""
+    return df.orderBy(key).limit(n)
 
 
 @dataclass(frozen=True)

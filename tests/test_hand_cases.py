@@ -143,3 +143,10 @@ def test_hit_rate_case(spark):
     r = hit_rate_by(df.withColumn("g", F.lit(0)), ["g"]).first()
     assert (r["heats"], r["tst_hits"], r["c_hits"]) == (4, 2, 3)
     assert r["hit_rate"] == 0.625
+
+
+def test_hit_rate_evaluator(spark):
+    from meltline.models.evaluation import HitRateEvaluator
+    rows = [(1650.0, 1660.0, 0.05, 0.06), (1650.0, 1670.0, 0.05, 0.05)]
+    df = spark.createDataFrame(rows, "TST double, TST_pred double, C double, C_pred double")
+    assert HitRateEvaluator().evaluate(df) == 0.75
