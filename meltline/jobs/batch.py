@@ -91,15 +91,15 @@ def test_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    roles = mx.column_roles(_t(spark, data_dir))
+    roles = mx.column_roles(mx.feature_matrix(_t(spark, data_dir), "train").schema)
     schema = "column string, block string, role string, position int"
     return spark.createDataFrame([Row(r.column, r.block, r.role, r.position) for r in roles], schema)
 
 
 def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return mx.categorical_codes(mx.feature_matrix(t, "train"), mx.feature_matrix(t, "test"),
-                                mx.categorical_columns(t))
+    train = mx.feature_matrix(t, "train")
+    return mx.categorical_codes(train, mx.feature_matrix(t, "test"), mx.categorical_columns(train.schema))
 
 
 # Breakdowns

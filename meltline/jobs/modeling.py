@@ -52,7 +52,8 @@ def training(spark: SparkSession, data_dir: str) -> Training:
         t = PlantTables(spark, data_dir)
         matrix = materialize(mx.feature_matrix(t, "train"))
         folds = materialize(assign_folds(matrix.select(KEY)))
-        _SESSIONS[key] = Training(t, matrix, folds, mx.feature_columns(t), mx.categorical_columns(t), fp)
+        _SESSIONS[key] = Training(t, matrix, folds, mx.feature_columns(matrix.schema),
+                                  mx.categorical_columns(matrix.schema), fp)
     return _SESSIONS[key]
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -118,7 +119,13 @@ def fit_outcome_model(train: DataFrame, features: list[str], categorical: list[s
     prep = fit_preprocessing(train, features, categorical)
     prepared = prep.transform(train.select(*features, *targets))
     bins = max_categories(prep)
-    models = {t: gbt(t, params, bins).fit(prepared.where(F.col(t).isNotNull())) for t in targets}
+
+    def fit(t: str) -> GBTRegressionModel:
+        return gbt(t, params, bins).fit(prepared.where(F.col(t).isNotNull()))
+
+    # The targets are independent fits; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        models = dict(zip(targets, pool.map(fit, targets)))
     return OutcomeModel(train.sparkSession, prep, models, features)
 
 

@@ -1,10 +1,11 @@
 """Exact and approximate percentiles per group.
 
-Exact percentiles first count each distinct (group, value) pair, which shuffles evenly because values vary
-even inside a hot group. When no group holds more than ``max_buffer_values`` distinct values, Spark's
-weighted ``percentile`` finishes the job on those counts. Beyond that, positions are computed with
-``ordered_positions`` over the counts and the two neighbours of each requested rank are picked, so no task
-ever buffers a whole group.
+Spark's exact ``percentile`` keeps, per group, a map from each distinct value to its count; partial
+aggregation builds those maps next to the data, but the final merge of one group happens in one task. When a
+sketch shows that no group holds more than ``max_buffer_values`` distinct values, that one-pass aggregate is
+used. Beyond the bound, each distinct (group, value) pair is counted (an even shuffle, since values vary
+even inside a hot group), positions are computed with ``ordered_positions`` over the counts, and the two
+neighbours of each requested rank are picked, so no task ever buffers a whole group.
 """
 
 from __future__ import annotations
@@ -19,27 +20,59 @@ from meltline.operators.ordering import GROUP_N, POS, ordered_positions
 MAX_BUFFER_VALUES = 1_000_000
 
 
-def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str], max_buffer_values: int = MAX_BUFFER_VALUES,
-                      method: str = "auto") -> DataFrame:
-    """Per group with at least one non-null ``value``: the linearly interpolated percentile at each of ``probs``.
+def buffer_fits(df: DataFrame, group_cols: Sequence[str], value: str,
+                max_buffer_values: int = MAX_BUFFER_VALUES) -> bool:
+    """Whether every group holds at most ``max_buffer_values`` distinct values.
+
+    One sketch aggregate (HyperLogLog, partial aggregation, tiny shuffle) estimates each group's distinct
+    count; the bound is compared with a margin for the estimate's error.
+    """
+    widest = (df.groupBy(*group_cols).agg(F.approx_count_distinct(value, 0.02).alias("_d"))
+              .agg(F.max("_d")).first()[0])
+    return widest is None or widest <= 0.8 * max_buffer_values
+
+
+def percentile_agg(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
+                   names: Sequence[str], other_aggs: Sequence = (), method: str = "auto",
+                   max_buffer_values: int = MAX_BUFFER_VALUES, rows_bound: int | None = None) -> DataFrame:
+    """Per group: ``other_aggs`` and the exact percentiles of ``value`` (NULL values ignored).
 
     Percentile p is the value at 0-based position p(n-1) of the n sorted values, interpolated between the two
-    neighbouring positions. ``method`` is 'auto', 'buffered' or 'ranked'.
+    neighbouring positions. With ``method='auto'`` the bounded one-pass aggregate is used when every group's
+    distinct values fit the buffer bound, else the ranked plan. ``rows_bound``, a known upper bound on the
+    rows of ``df`` (such as the source table's row count), skips the sketch check when it alone proves the
+    bound.
     """
     group_cols = list(group_cols)
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_w")))
+    if method == "auto" and rows_bound is not None and rows_bound <= max_buffer_values:
+        method = "buffered"
     if method == "auto":
-        widest = counts.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-        method = "buffered" if widest is None or widest <= max_buffer_values else "ranked"
+        method = "buffered" if buffer_fits(df, group_cols, value, max_buffer_values) else "ranked"
     if method == "buffered":
-        pct = F.percentile(F.col(value), [float(p) for p in probs], F.col("_w"))
-        out = counts.groupBy(*group_cols).agg(pct.alias("_p"))
-        return out.select(*group_cols, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+        pct = F.percentile(F.col(value), [float(p) for p in probs])
+        out = df.groupBy(*group_cols).agg(*other_aggs, pct.alias("_p"))
+        others = [c for c in out.columns if c not in group_cols and c != "_p"]
+        return out.select(*group_cols, *others, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
     if method != "ranked":
         raise ValueError(f"unknown percentile method {method!r}")
-    return _ranked(counts, group_cols, value, probs, names)
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_w")))
+    pct = _ranked(counts, group_cols, value, probs, names)
+    if not other_aggs:
+        return pct
+    return df.groupBy(*group_cols).agg(*other_aggs).join(pct, group_cols, "left")
+
+
+def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
+                      names: Sequence[str], max_buffer_values: int = MAX_BUFFER_VALUES,
+                      method: str = "auto") -> DataFrame:
+    """Per group with at least one non-null ``value``: the interpolated percentile at each of ``probs``.
+
+    ``method`` is 'auto', 'buffered' (Spark's exact ``percentile``, which buffers one group's distinct values
+    in one task) or 'ranked' (positions from a range-partitioned ranking; no group is buffered whole).
+    """
+    kept = df.where(F.col(value).isNotNull())
+    return percentile_agg(kept, group_cols, value, probs, names, (), method, max_buffer_values)
 
 
 def _ranked(counts: DataFrame, group_cols: list[str], value: str, probs: Sequence[float],

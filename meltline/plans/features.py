@@ -15,9 +15,9 @@ from meltline.functions.labels import label_match
 from meltline.functions.time import elapsed_minutes, elapsed_seconds
 from meltline.operators.cutoff import before_cutoff
 from meltline.operators.intervals import interval_pairs
-from meltline.operators.joins import keyed_join
+from meltline.operators.joins import counted_rows, keyed_join
 from meltline.operators.ordering import first_last
-from meltline.operators.quantiles import exact_percentiles
+from meltline.operators.quantiles import percentile_agg
 from meltline.plans.spine import both_spines, spine_keys
 from meltline.sources.tables import PlantTables
 
@@ -137,31 +137,41 @@ BLOW_T_COLUMNS = ("avg_t_produvka", "std_t_produvka", "min_t_produvka",
                   "percentile_10_produvka", "percentile_90_produvka")
 
 
-def temperature_stats(values: DataFrame, heats: DataFrame) -> DataFrame:
-    """Blow temperature statistics of ``values`` (NPLV, T) for every heat in ``heats`` (NULL if none)."""
-    stats = values.groupBy(KEY).agg(
-        F.avg("T").alias("avg_t_produvka"),
-        F.stddev_samp("T").alias("std_t_produvka"),
-        F.min("T").alias("min_t_produvka"),
-    )
-    pct = exact_percentiles(values, [KEY], "T", [0.1, 0.9],
-                            ["percentile_10_produvka", "percentile_90_produvka"])
-    return heats.join(stats, KEY, "left").join(pct, KEY, "left").select(KEY, *BLOW_T_COLUMNS)
+def temperature_stats(values: DataFrame, heats: DataFrame | None = None,
+                      readings_bound: int | None = None) -> DataFrame:
+    """Blow temperature statistics per heat of ``values`` (NPLV, T), T NULL for a reading in no blow.
+
+    One aggregate gives mean, sample deviation, minimum and the exact percentiles; heats whose T are all
+    NULL get NULLs. With ``heats`` the result is one row per listed heat.
+    """
+    out = percentile_agg(
+        values, [KEY], "T", [0.1, 0.9], ["percentile_10_produvka", "percentile_90_produvka"],
+        other_aggs=[F.avg("T").alias("avg_t_produvka"), F.stddev_samp("T").alias("std_t_produvka"),
+                    F.min("T").alias("min_t_produvka")],
+        rows_bound=readings_bound)
+    if heats is not None:
+        out = heats.join(out, KEY, "left")
+    return out.select(KEY, *BLOW_T_COLUMNS)
 
 
 def blow_temperature_features(tables: PlantTables, once: bool = False) -> DataFrame:
     """Gas temperature during blows before the heat's end: mean, sample deviation, minimum, p10, p90.
 
     One row per heat with a pre-cutoff reading; NULLs when none of its readings lies in a blow. By default a
-    reading counts once per blow row containing it (overlaps and shared boundaries count twice); with
-    ``once=True`` each reading row counts once however many blows contain it.
+    reading counts once per blow row containing it (overlaps and shared boundaries count twice): readings are
+    left-joined to the blows and a single aggregate keeps the T of matched rows. With ``once=True`` each
+    reading row counts once however many blows contain it.
     """
     readings = pre_cutoff_gas(tables).select(KEY, "Time", "T")
-    heats = readings.select(KEY).distinct()
-    how = "left_semi" if once else "inner"
-    in_blow = interval_pairs(readings, blows(tables).select(KEY, "VR_NACH", "VR_KON"),
-                             "Time", "VR_NACH", "VR_KON", how=how)
-    return temperature_stats(in_blow.select(KEY, "T"), heats)
+    spans = blows(tables).select(KEY, "VR_NACH", "VR_KON")
+    # A heat's distinct temperatures never outnumber the gas table's rows.
+    bound = counted_rows(tables.gas)
+    if once:
+        in_blow = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left_semi")
+        return temperature_stats(in_blow.select(KEY, "T"), readings.select(KEY).distinct(), bound)
+    joined = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left")
+    matched = joined.select(KEY, F.when(F.col("VR_NACH").isNotNull(), F.col("T")).alias("T"))
+    return temperature_stats(matched, readings_bound=bound)
 
 
 def blow_flow_features(tables: PlantTables) -> DataFrame:

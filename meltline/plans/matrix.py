@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meltline.config import EXCLUDED_HEATS, KEY, TARGETS
+from meltline.config import EXCLUDED_HEATS, GAS_CHANNELS, KEY, MATERIALS, OPERATION_RULES, TARGETS
 from meltline.operators.ordering import POS, ordered_positions
 from meltline.plans import features as fe
 from meltline.plans.spine import drop_unlabeled, exclude_heats, split_spine
+from meltline.schemas import SCHEMAS
 from meltline.sources.tables import PlantTables
 
 BLOCKS = ("static", "operations", "additions", "gas", "blow")
@@ -74,38 +75,45 @@ _ROLE = {T.TimestampNTZType: "time", T.TimestampType: "time", T.DoubleType: "flo
 _ROLE_ORDER = {"float": 0, "int": 1, "categorical": 2}
 
 
-def column_roles(tables: PlantTables) -> list[ColumnRole]:
+def block_columns() -> dict[str, list[str]]:
+    """The columns each block contributes to the matrix, in output order (known without building plans)."""
+    static = [f.name for t in ("plavki", "chugun") for f in SCHEMAS[t].fields if f.name != KEY]
+    return {
+        "static": static,
+        "operations": ["sum_O2", *[r[0] for r in OPERATION_RULES]],
+        "additions": [f"{p}_{s}" for p, _ in MATERIALS for s in ("cnt", "sum", "avg", "std")]
+        + ["first_sip", "last_sip"],
+        "gas": [f"{s}_{ch.lower()}" for ch in GAS_CHANNELS for s in ("min", "max", "avg", "srd")],
+        "blow": list(fe.BLOW_T_COLUMNS),
+    }
+
+
+def column_roles(matrix_schema: T.StructType) -> list[ColumnRole]:
     """Role of every matrix column but the key and targets, from the declared types (no data is read).
 
     Features are ordered by block, then float, int, categorical, then name in code-point order.
     """
-    spine_cols = {KEY, *TARGETS}
-    block_of: dict[str, str] = {}
-    static = fe.static_features(tables, model_spine(tables, "train").select(KEY, *TARGETS))
-    fields = {f.name: f for f in static.schema.fields}
-    for c in static.columns:
-        if c not in spine_cols:
-            block_of[c] = "static"
-    for name, frame in block_frames(tables).items():
-        for f in frame.schema.fields:
-            if f.name != KEY:
-                block_of[f.name] = name
-                fields[f.name] = f
-    roles = {c: _ROLE[type(fields[c].dataType)] for c in block_of}
-    features = sorted((c for c in block_of if roles[c] != "time"),
+    block_of = {c: b for b, cols in block_columns().items() for c in cols}
+    types = {f.name: f.dataType for f in matrix_schema.fields}
+    cols = [c for c in matrix_schema.names if c not in (KEY, *TARGETS)]
+    unknown = [c for c in cols if c not in block_of]
+    if unknown:
+        raise ValueError(f"matrix columns outside every block: {unknown}")
+    roles = {c: _ROLE[type(types[c])] for c in cols}
+    features = sorted((c for c in cols if roles[c] != "time"),
                       key=lambda c: (BLOCKS.index(block_of[c]), _ROLE_ORDER[roles[c]], c))
     pos = {c: i + 1 for i, c in enumerate(features)}
-    return [ColumnRole(c, block_of[c], roles[c], pos.get(c)) for c in block_of]
+    return [ColumnRole(c, block_of[c], roles[c], pos.get(c)) for c in cols]
 
 
-def feature_columns(tables: PlantTables) -> list[str]:
+def feature_columns(matrix_schema: T.StructType) -> list[str]:
     """The ordered feature names (time columns excluded)."""
-    roles = [r for r in column_roles(tables) if r.position is not None]
+    roles = [r for r in column_roles(matrix_schema) if r.position is not None]
     return [r.column for r in sorted(roles, key=lambda r: r.position)]
 
 
-def categorical_columns(tables: PlantTables) -> list[str]:
-    return [r.column for r in column_roles(tables) if r.role == "categorical"]
+def categorical_columns(matrix_schema: T.StructType) -> list[str]:
+    return [r.column for r in column_roles(matrix_schema) if r.role == "categorical"]
 
 
 def _stack_categoricals(matrix: DataFrame, columns: list[str]) -> DataFrame:

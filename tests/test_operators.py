@@ -86,3 +86,18 @@ def test_no_python_udf_or_cartesian_in_feature_plans(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_percentile_agg_ranked_plan_keeps_other_aggregates(skewed):
+    from meltline.operators.quantiles import percentile_agg
+    values = skewed.withColumn("v", F.when(F.col("k") == 5, F.lit(None)).otherwise(F.col("v")))
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean")]
+    a = {r["k"]: r for r in percentile_agg(values, ["k"], "v", [0.1, 0.9], ["p10", "p90"], aggs,
+                                           method="buffered").collect()}
+    b = {r["k"]: r for r in percentile_agg(values, ["k"], "v", [0.1, 0.9], ["p10", "p90"], aggs,
+                                           method="ranked").collect()}
+    assert a.keys() == b.keys() and a[5]["p10"] is None and b[5]["p10"] is None
+    for k in a:
+        assert a[k]["n"] == b[k]["n"]
+        for c in ("p10", "p90"):
+            assert (a[k][c] is None and b[k][c] is None) or math.isclose(a[k][c], b[k][c], rel_tol=1e-12)
