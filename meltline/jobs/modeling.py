@@ -100,6 +100,13 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions(spark).select(KEY, F.col("fold").cast("int"), "TST", "C", "TST_pred", "C_pred")
 
 
+def fold_ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every test-matrix row by the mean of the five fold models of the cross-validation run."""
+    tr, run = _fold_run(spark, data_dir)
+    test = mx.feature_matrix(tr.tables, "test")
+    return run.predict_mean(test.select(KEY, *tr.features)).select(KEY, "TST_pred", "C_pred")
+
+
 def outcome_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     _, run = _fold_run(spark, data_dir)
     scores = hit_rate_by(run.predictions(spark), ["fold"])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meltline.config import KEY, N_FOLDS, TARGETS
+from meltline.session import materialize
 from meltline.models.regressors import (FEATURES_COL, BoostParams, OutcomeModel, fit_outcome_model,
                                         fit_preprocessing, gbt, max_categories)
 
@@ -64,8 +65,12 @@ class FoldRun:
         return OutcomeModel.load(spark, os.path.join(self.run_dir, f"fold={fold}", "model"))
 
     def predict_mean(self, df: DataFrame, targets: tuple[str, ...] = TARGETS) -> DataFrame:
-        """Predict new rows by the mean of the fold models; rows keep their own columns and key."""
-        with_id = df.withColumn("_row", F.monotonically_increasing_id())
+        """Predict new rows by the mean of the fold models; rows keep their own columns and key.
+
+        Rows get a stable id from a checkpoint, so the fold predictions of one row meet again after the
+        union, however the input is recomputed.
+        """
+        with_id = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
         parts = []
         for f in self.folds:
             p = self.model(df.sparkSession, f).transform(with_id)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from meltline.config import BLOW_LABEL, KEY
 from meltline.operators.cutoff import before_cutoff
 from meltline.operators.intervals import interval_pairs
+from meltline.operators.joins import keyed_join
 from meltline.plans import features as fe
 from meltline.schemas import SCHEMAS
 from meltline.sources.tables import PlantTables
@@ -112,6 +113,10 @@ _EVENT = T.StructType([
 ])
 
 
+_STORED = T.StructType([*_EVENT.fields, T.StructField("bucket", T.IntegerType()),
+                        T.StructField(BATCH, T.LongType())])
+
+
 def _bucket(col: str = KEY):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
@@ -131,15 +136,16 @@ def streaming_blow_temperature_features(spark: SparkSession, gas_dir: str, chron
         batch = batch.withColumn("bucket", _bucket()).withColumn(BATCH, F.lit(batch_id))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", BATCH).parquet(paths.rows))
-        touched = batch.select(KEY, "bucket").distinct().collect()
-        if not touched:
+        # Only the bucket numbers (at most BUCKETS values) reach the driver; the touched heats stay a
+        # distributed table that filters the store by a semi-join.
+        stored = spark.read.schema(_STORED).parquet(paths.rows)
+        written = stored.where(F.col(BATCH) == batch_id)
+        buckets = sorted(r["bucket"] for r in written.select("bucket").distinct().collect())
+        if not buckets:
             return
-        buckets = sorted({r["bucket"] for r in touched})
-        heats = spark.createDataFrame([(r[KEY],) for r in touched], f"{KEY} long")
-        store = (spark.read.schema(_EVENT.add("bucket", T.IntegerType()).add(BATCH, T.LongType()))
-                 .parquet(paths.rows)
-                 .where(F.col("bucket").isin(buckets) & (F.col(BATCH) <= batch_id))
-                 .join(F.broadcast(heats), KEY, "left_semi"))
+        heats = written.select(KEY).distinct()
+        store = stored.where(F.col("bucket").isin(buckets) & (F.col(BATCH) <= batch_id))
+        store = keyed_join(store, heats, KEY, "left_semi")
         kept = store.where(F.col("kind") == "reading").select(KEY, F.col("t1").alias("Time"), "T")
         blows = store.where(F.col("kind") == "blow").select(
             KEY, F.col("t1").alias("VR_NACH"), F.col("t2").alias("VR_KON"))

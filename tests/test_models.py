@@ -122,3 +122,15 @@ def test_search_chooses_lowest(spark, sf001):
 
 def test_params_label_names_settings():
     assert "depth=3" in BoostParams(max_depth=3).label()
+
+
+def test_fold_ensemble_is_mean_of_fold_models(spark, sf001):
+    ens = modeling.fold_ensemble_predictions(spark, sf001).collect()
+    test = batch.test_feature_matrix(spark, sf001)
+    assert sorted(r["NPLV"] for r in ens) == sorted(r["NPLV"] for r in test.select("NPLV").collect())
+    tr, run = modeling._fold_run(spark, sf001)
+    one = test.limit(1)
+    key = one.first()["NPLV"]
+    per_fold = [run.model(spark, f).transform(one).first()["TST_pred"] for f in range(5)]
+    got = [r["TST_pred"] for r in ens if r["NPLV"] == key]
+    assert any(math.isclose(g, sum(per_fold) / 5, rel_tol=1e-12) for g in got)
