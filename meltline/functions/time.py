@@ -13,13 +13,27 @@ def _col(c: Column | str) -> Column:
 
 
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in microseconds; NULL if either is NULL."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """``end - start`` in microseconds; NULL if either is NULL.
+
+    Computed from the day-time interval between the two wall-clock values, so no session time zone (and no
+    daylight-saving shift) enters the difference of two zone-less timestamps.
+    """
+    d = _col(end) - _col(start)
+    return (F.date_part(F.lit("DAY"), d).cast("long") * F.lit(_US_DAY)
+            + F.date_part(F.lit("HOUR"), d).cast("long") * F.lit(_US_HOUR)
+            + F.date_part(F.lit("MINUTE"), d).cast("long") * F.lit(_US_MIN)
+            + (F.date_part(F.lit("SECOND"), d) * F.lit(1_000_000)).cast("long"))
+
+
+def _whole(us: Column, unit: int) -> Column:
+    # Integral division truncating toward zero: the remainder keeps the dividend's sign, so the numerator is
+    # an exact multiple of the unit.
+    return ((us - us % F.lit(unit)) / F.lit(unit)).cast("long")
 
 
 def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
     """Whole minutes of ``end - start``, truncated toward zero (119 s is 1, -119 s is -1)."""
-    return F.timestamp_diff("MINUTE", _col(start), _col(end))
+    return _whole(elapsed_micros(start, end), _US_MIN)
 
 
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
@@ -30,22 +44,21 @@ def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
 def interval_parts(start: Column | str, end: Column | str) -> dict[str, Column]:
     """Day, hour, minute and second fields of ``end - start``, each carrying the sign of the difference."""
     us = elapsed_micros(start, end)
-
-    def whole(x: Column, unit: int) -> Column:
-        # Integral division truncating toward zero: the remainder keeps the dividend's sign.
-        return ((x - x % F.lit(unit)) / F.lit(unit)).cast("long").cast("int")
-
     return {
-        "part_days": whole(us, _US_DAY),
-        "part_hours": whole(us % F.lit(_US_DAY), _US_HOUR),
-        "part_minutes": whole(us % F.lit(_US_HOUR), _US_MIN),
+        "part_days": _whole(us, _US_DAY).cast("int"),
+        "part_hours": _whole(us % F.lit(_US_DAY), _US_HOUR).cast("int"),
+        "part_minutes": _whole(us % F.lit(_US_HOUR), _US_MIN).cast("int"),
         "part_seconds": (us % F.lit(_US_MIN)) / F.lit(1e6),
     }
 
 
+_SQL_MICROS = ("(extract(DAY FROM end_ts - start_ts) * 86400000000 + extract(HOUR FROM end_ts - start_ts) * 3600000000"
+               " + extract(MINUTE FROM end_ts - start_ts) * 60000000"
+               " + CAST(extract(SECOND FROM end_ts - start_ts) * 1000000 AS BIGINT))")
+
 SQL_FUNCTIONS = {
-    "elapsed_minutes": "timestampdiff(MINUTE, start_ts, end_ts)",
-    "elapsed_seconds": "CAST(bround(timestampdiff(MICROSECOND, start_ts, end_ts) / 1e6) AS BIGINT)",
+    "elapsed_minutes": f"{_SQL_MICROS} div 60000000",
+    "elapsed_seconds": f"CAST(bround({_SQL_MICROS} / 1e6) AS BIGINT)",
 }
 
 

@@ -101,3 +101,16 @@ def test_percentile_agg_ranked_plan_keeps_other_aggregates(skewed):
         assert a[k]["n"] == b[k]["n"]
         for c in ("p10", "p90"):
             assert (a[k][c] is None and b[k][c] is None) or math.isclose(a[k][c], b[k][c], rel_tol=1e-12)
+
+
+def test_elapsed_time_ignores_session_zone(spark):
+    # Made-up times across a daylight-saving change in New York (2021-03-14 02:00 local).
+    df = spark.createDataFrame([(datetime(2021, 3, 14, 1, 30), datetime(2021, 3, 14, 3, 30))],
+                               "s timestamp_ntz, e timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = df.select(elapsed_minutes("s", "e").alias("m"), elapsed_seconds("s", "e").alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (r["m"], r["s"]) == (120, 7200)
