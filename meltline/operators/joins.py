@@ -33,6 +33,23 @@ def counted_rows(df: DataFrame) -> int:
     return _ROW_COUNTS[key]
 
 
+_KEY_MAXIMA: dict[tuple[int, int, tuple[str, ...]], int] = {}
+
+
+def max_rows_per_key(df: DataFrame, keys: str | Sequence[str]) -> int:
+    """The largest number of rows sharing one key, remembered per session and plan.
+
+    Reads only the key columns and aggregates them next to the scan, so it is cheap even for the largest
+    table. It bounds, for example, the distinct values any one heat can hold in a derived table.
+    """
+    keys = (keys,) if isinstance(keys, str) else tuple(keys)
+    memo = (id(df.sparkSession), df.semanticHash(), keys)
+    if memo not in _KEY_MAXIMA:
+        widest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        _KEY_MAXIMA[memo] = int(widest or 0)
+    return _KEY_MAXIMA[memo]
+
+
 def _plain_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str,
                 condition: Condition | None) -> DataFrame:
     cond = None

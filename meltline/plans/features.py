@@ -15,9 +15,9 @@ from meltline.functions.labels import label_match
 from meltline.functions.time import elapsed_minutes, elapsed_seconds
 from meltline.operators.cutoff import before_cutoff
 from meltline.operators.intervals import interval_pairs
-from meltline.operators.joins import counted_rows, keyed_join
+from meltline.operators.joins import counted_rows, keyed_join, max_rows_per_key
 from meltline.operators.ordering import first_last
-from meltline.operators.quantiles import percentile_agg
+from meltline.operators.quantiles import MAX_BUFFER_VALUES, percentile_agg
 from meltline.plans.spine import both_spines, spine_keys
 from meltline.sources.tables import PlantTables
 
@@ -137,6 +137,13 @@ BLOW_T_COLUMNS = ("avg_t_produvka", "std_t_produvka", "min_t_produvka",
                   "percentile_10_produvka", "percentile_90_produvka")
 
 
+def reading_bound(tables: PlantTables) -> int:
+    """An upper bound on the gas readings of any one heat: the table's row count when that is already small,
+    else the largest per-heat row count (a scan of the key column only)."""
+    total = counted_rows(tables.gas)
+    return total if total <= MAX_BUFFER_VALUES else max_rows_per_key(tables.gas, KEY)
+
+
 def temperature_stats(values: DataFrame, heats: DataFrame | None = None,
                       readings_bound: int | None = None) -> DataFrame:
     """Blow temperature statistics per heat of ``values`` (NPLV, T), T NULL for a reading in no blow.
@@ -164,8 +171,8 @@ def blow_temperature_features(tables: PlantTables, once: bool = False) -> DataFr
     """
     readings = pre_cutoff_gas(tables).select(KEY, "Time", "T")
     spans = blows(tables).select(KEY, "VR_NACH", "VR_KON")
-    # A heat's distinct temperatures never outnumber the gas table's rows.
-    bound = counted_rows(tables.gas)
+    # A heat's distinct temperatures never outnumber its gas readings.
+    bound = reading_bound(tables)
     if once:
         in_blow = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left_semi")
         return temperature_stats(in_blow.select(KEY, "T"), readings.select(KEY).distinct(), bound)

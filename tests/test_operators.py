@@ -114,3 +114,9 @@ def test_elapsed_time_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert (r["m"], r["s"]) == (120, 7200)
+
+
+def test_max_rows_per_key(skewed):
+    from meltline.operators.joins import max_rows_per_key
+    want = max(sum(1 for r in skewed.collect() if r["k"] == k) for k in {r["k"] for r in skewed.collect()})
+    assert max_rows_per_key(skewed, "k") == want == 1000
