@@ -134,3 +134,17 @@ def test_fold_ensemble_is_mean_of_fold_models(spark, sf001):
     per_fold = [run.model(spark, f).transform(one).first()["TST_pred"] for f in range(5)]
     got = [r["TST_pred"] for r in ens if r["NPLV"] == key]
     assert any(math.isclose(g, sum(per_fold) / 5, rel_tol=1e-12) for g in got)
+
+
+def test_submission_file(spark, sf001):
+    import os
+    from meltline.session import work_dir
+    df = modeling.outcome_submission(spark, sf001, run_name="unit-run")
+    rows = df.collect()
+    keys = [r["NPLV"] for r in rows]
+    assert keys == sorted(keys) and all(math.isfinite(r["TST"]) and math.isfinite(r["C"]) for r in rows)
+    path = os.path.join(work_dir(spark, "submissions"), "unit-run.csv")
+    lines = open(path, encoding="utf-8").read().splitlines()
+    assert lines[0] == "NPLV,TST,C" and all(line.split(",")[0].isdigit() for line in lines[1:])
+    with pytest.raises(ValueError):
+        modeling.outcome_submission(spark, sf001, run_name="   ")
