@@ -14,6 +14,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meltline.session import int_setting
+
+# Defaults of the two thresholds; ``spark.meltline.broadcastRows`` and ``spark.meltline.hotKeyRows`` override
+# them per session.
 BROADCAST_ROWS = 2_000_000
 HOT_KEY_ROWS = 5_000_000
 
@@ -66,14 +70,19 @@ def _plain_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str,
 
 
 def keyed_join(fact: DataFrame, dim: DataFrame, keys: str | Sequence[str], how: str = "inner",
-               condition: Condition | None = None, broadcast_rows: int = BROADCAST_ROWS,
-               hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+               condition: Condition | None = None, broadcast_rows: int | None = None,
+               hot_key_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` on equal ``keys`` plus an optional extra ``condition(fact, dim)``.
 
     ``how`` is one of inner, left, left_semi, left_anti; the fact table is always the preserved side. Output
     columns are the fact columns followed by the dimension's non-key columns (semi and anti joins: fact
     columns only). Dimension columns other than the keys must not clash with fact columns.
     """
+    spark = fact.sparkSession
+    if broadcast_rows is None:
+        broadcast_rows = int_setting(spark, "broadcastRows", BROADCAST_ROWS)
+    if hot_key_rows is None:
+        hot_key_rows = int_setting(spark, "hotKeyRows", HOT_KEY_ROWS)
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in _HOW:
         raise ValueError(f"unsupported join type {how!r}")

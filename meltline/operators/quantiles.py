@@ -16,17 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meltline.operators.ordering import GROUP_N, POS, ordered_positions
+from meltline.session import int_setting
 
+# Default bound on one group's distinct values for the one-pass percentile; ``spark.meltline.percentileBuffer``
+# overrides it per session.
 MAX_BUFFER_VALUES = 1_000_000
 
 
+def buffer_limit(spark) -> int:
+    return int_setting(spark, "percentileBuffer", MAX_BUFFER_VALUES)
+
+
 def buffer_fits(df: DataFrame, group_cols: Sequence[str], value: str,
-                max_buffer_values: int = MAX_BUFFER_VALUES) -> bool:
+                max_buffer_values: int | None = None) -> bool:
     """Whether every group holds at most ``max_buffer_values`` distinct values.
 
     One sketch aggregate (HyperLogLog, partial aggregation, tiny shuffle) estimates each group's distinct
     count; the bound is compared with a margin for the estimate's error.
     """
+    if max_buffer_values is None:
+        max_buffer_values = buffer_limit(df.sparkSession)
     widest = (df.groupBy(*group_cols).agg(F.approx_count_distinct(value, 0.02).alias("_d"))
               .agg(F.max("_d")).first()[0])
     return widest is None or widest <= 0.8 * max_buffer_values
@@ -34,7 +43,7 @@ def buffer_fits(df: DataFrame, group_cols: Sequence[str], value: str,
 
 def percentile_agg(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
                    names: Sequence[str], other_aggs: Sequence = (), method: str = "auto",
-                   max_buffer_values: int = MAX_BUFFER_VALUES, rows_bound: int | None = None) -> DataFrame:
+                   max_buffer_values: int | None = None, rows_bound: int | None = None) -> DataFrame:
     """Per group: ``other_aggs`` and the exact percentiles of ``value`` (NULL values ignored).
 
     Percentile p is the value at 0-based position p(n-1) of the n sorted values, interpolated between the two
@@ -44,6 +53,8 @@ def percentile_agg(df: DataFrame, group_cols: Sequence[str], value: str, probs:
     bound.
     """
     group_cols = list(group_cols)
+    if max_buffer_values is None:
+        max_buffer_values = buffer_limit(df.sparkSession)
     if method == "auto" and rows_bound is not None and rows_bound <= max_buffer_values:
         method = "buffered"
     if method == "auto":
@@ -64,7 +75,7 @@ def percentile_agg(df: DataFrame, group_cols: Sequence[str], value: str, probs:
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str], max_buffer_values: int = MAX_BUFFER_VALUES,
+                      names: Sequence[str], max_buffer_values: int | None = None,
                       method: str = "auto") -> DataFrame:
     """Per group with at least one non-null ``value``: the interpolated percentile at each of ``probs``.
 

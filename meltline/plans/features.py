@@ -17,7 +17,7 @@ from meltline.operators.cutoff import before_cutoff
 from meltline.operators.intervals import interval_pairs
 from meltline.operators.joins import counted_rows, keyed_join, max_rows_per_key
 from meltline.operators.ordering import first_last
-from meltline.operators.quantiles import MAX_BUFFER_VALUES, percentile_agg
+from meltline.operators.quantiles import buffer_limit, percentile_agg
 from meltline.plans.spine import both_spines, spine_keys
 from meltline.sources.tables import PlantTables
 
@@ -141,7 +141,7 @@ def reading_bound(tables: PlantTables) -> int:
     """An upper bound on the gas readings of any one heat: the table's row count when that is already small,
     else the largest per-heat row count (a scan of the key column only)."""
     total = counted_rows(tables.gas)
-    return total if total <= MAX_BUFFER_VALUES else max_rows_per_key(tables.gas, KEY)
+    return total if total <= buffer_limit(tables.spark) else max_rows_per_key(tables.gas, KEY)
 
 
 def temperature_stats(values: DataFrame, heats: DataFrame | None = None,

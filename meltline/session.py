@@ -68,3 +68,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def int_setting(spark: SparkSession, name: str, default: int) -> int:
+    """An integer tuning setting ``spark.meltline.<name>``, or ``default`` when it is not set."""
+    value = spark.conf.get(f"spark.meltline.{name}", None)
+    return default if value in (None, "") else int(value)

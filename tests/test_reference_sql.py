@@ -51,3 +51,27 @@ def test_job_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     df = JOBS[name](spark, data_dir)
     assert_same(df, reference_sql.load(name), data_dir)
+
+
+SKEW_PATH_JOBS = ["gas_channel_features", "operation_features", "addition_features", "blow_temperature_features",
+                  "blow_temperature_features_once", "gas_temperature_by_operation", "blow_reading_pairs",
+                  "late_row_audit", "orphan_heat_rows", "pre_cutoff_gas"]
+
+
+@pytest.fixture
+def tiny_thresholds(spark):
+    """Thresholds small enough that the catch-all heat is a hot key, dimensions are never broadcast whole and
+    percentiles take the ranked plan."""
+    settings = {"spark.meltline.broadcastRows": "5", "spark.meltline.hotKeyRows": "3000",
+                "spark.meltline.percentileBuffer": "50"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k in settings:
+        spark.conf.unset(k)
+
+
+@pytest.mark.parametrize("name", SKEW_PATH_JOBS)
+def test_split_joins_and_ranked_percentiles_match(spark, sf001, tiny_thresholds, name):
+    df = JOBS[name](spark, sf001)
+    assert_same(df, reference_sql.load(name), sf001)
