@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meltline.config import KEY
-from meltline.operators.joins import keyed_join
+from meltline.operators.joins import counted_rows, keyed_join
 
 CUTOFF = "_cutoff"
 
@@ -32,6 +32,7 @@ def before_cutoff(events: DataFrame, header: DataFrame, time_col: str, key: str
         # Stream-static join: each micro-batch probes the broadcast or shuffled cutoffs.
         return timed.join(cutoffs, (timed[key] == cutoffs[key]) & (timed[time_col] < cutoffs[CUTOFF]),
                           "left_semi")
+    join_opts.setdefault("dim_rows_bound", counted_rows(header))
     return keyed_join(timed, cutoffs, key, "left_semi",
                       condition=lambda f, d: f[time_col] < d[CUTOFF], **join_opts)
 
@@ -39,7 +40,7 @@ def before_cutoff(events: DataFrame, header: DataFrame, time_col: str, key: str
 def cutoff_classes(events: DataFrame, header: DataFrame, time_col: str, key: str = KEY) -> DataFrame:
     """Label each event row ``before``, ``at_or_after``, ``null_time`` or ``no_cutoff`` (column ``_class``)."""
     cutoffs = heat_cutoffs(header, key)
-    joined = keyed_join(events.select(key, time_col), cutoffs, key, "left")
+    joined = keyed_join(events.select(key, time_col), cutoffs, key, "left", dim_rows_bound=counted_rows(header))
     return joined.select(
         key,
         F.when(F.col(time_col).isNull(), "null_time")

@@ -71,12 +71,14 @@ def _plain_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str,
 
 def keyed_join(fact: DataFrame, dim: DataFrame, keys: str | Sequence[str], how: str = "inner",
                condition: Condition | None = None, broadcast_rows: int | None = None,
-               hot_key_rows: int | None = None) -> DataFrame:
+               hot_key_rows: int | None = None, dim_rows_bound: int | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` on equal ``keys`` plus an optional extra ``condition(fact, dim)``.
 
     ``how`` is one of inner, left, left_semi, left_anti; the fact table is always the preserved side. Output
     columns are the fact columns followed by the dimension's non-key columns (semi and anti joins: fact
     columns only). Dimension columns other than the keys must not clash with fact columns.
+    ``dim_rows_bound``, a known upper bound on the dimension's rows (such as the row count of the table it is
+    derived from), spares counting the dimension itself when it already proves the broadcast bound.
     """
     spark = fact.sparkSession
     if broadcast_rows is None:
@@ -90,6 +92,8 @@ def keyed_join(fact: DataFrame, dim: DataFrame, keys: str | Sequence[str], how:
     if clash and how not in ("left_semi", "left_anti"):
         raise ValueError(f"dimension columns clash with fact columns: {sorted(clash)}")
 
+    if dim_rows_bound is not None and dim_rows_bound <= broadcast_rows:
+        return _plain_join(fact, F.broadcast(dim), keys, how, condition)
     dim_rows = counted_rows(dim)
     if dim_rows <= broadcast_rows:
         return _plain_join(fact, F.broadcast(dim), keys, how, condition)

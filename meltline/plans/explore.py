@@ -9,6 +9,7 @@ from meltline.config import GAS_CHANNELS, KEY, TRACKED_LABELS, TRACKED_PREFIXES
 from meltline.functions.labels import matched_rule
 from meltline.functions.time import elapsed_minutes, elapsed_seconds, interval_parts
 from meltline.operators.intervals import interval_pairs
+from meltline.operators.joins import counted_rows
 from meltline.operators.ordering import GROUP_N, POS, ordered_positions
 from meltline.operators.quantiles import approx_percentiles, percentile_agg
 from meltline.plans.features import (blows, pre_cutoff_additions, pre_cutoff_gas, pre_cutoff_operations,
@@ -21,7 +22,8 @@ def gas_temperature_by_operation(tables: PlantTables) -> DataFrame:
     read during that operation (ends inclusive) before the heat's end."""
     readings = pre_cutoff_gas(tables).select(KEY, "Time", "T")
     ops = tables.chronom.select(KEY, "NOP", "VR_NACH", "VR_KON")
-    pairs = interval_pairs(readings, ops, "Time", "VR_NACH", "VR_KON").select(KEY, "NOP", "T")
+    pairs = interval_pairs(readings, ops, "Time", "VR_NACH", "VR_KON",
+                           dim_rows_bound=counted_rows(tables.chronom)).select(KEY, "NOP", "T")
     return percentile_agg(
         pairs, [KEY, "NOP"], "T", [0.1, 0.9], ["p10_t", "p90_t"],
         other_aggs=[F.count(F.lit(1)).alias("readings"), F.avg("T").alias("avg_t"),
@@ -90,7 +92,8 @@ def addition_rank(tables: PlantTables) -> DataFrame:
 def approx_blow_percentiles(tables: PlantTables, accuracy: int = 10_000) -> DataFrame:
     """Approximate p10, p50, p90 of blow temperature pairs per heat (rank error 1/accuracy, bounded memory)."""
     readings = pre_cutoff_gas(tables).select(KEY, "Time", "T")
-    pairs = interval_pairs(readings, blows(tables).select(KEY, "VR_NACH", "VR_KON"), "Time", "VR_NACH", "VR_KON")
+    pairs = interval_pairs(readings, blows(tables).select(KEY, "VR_NACH", "VR_KON"), "Time", "VR_NACH", "VR_KON",
+                           dim_rows_bound=counted_rows(tables.chronom))
     return approx_percentiles(pairs, [KEY], "T", [0.1, 0.5, 0.9],
                               ["approx_p10", "approx_p50", "approx_p90"], accuracy)
 

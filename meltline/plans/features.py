@@ -53,7 +53,8 @@ def blows(tables: PlantTables) -> DataFrame:
 def blow_reading_pairs(tables: PlantTables) -> DataFrame:
     """Each pre-cutoff gas reading paired with every blow of its heat containing it (ends inclusive)."""
     readings = pre_cutoff_gas(tables).select(KEY, "Time", "T")
-    return interval_pairs(readings, blows(tables), "Time", "VR_NACH", "VR_KON")
+    return interval_pairs(readings, blows(tables), "Time", "VR_NACH", "VR_KON",
+                          dim_rows_bound=counted_rows(tables.chronom))
 
 
 # ---------------------------------------------------------------------------------------------------------
@@ -93,8 +94,11 @@ def operation_features(tables: PlantTables, operations: DataFrame | None = None,
     """
     kept = pre_cutoff_operations(tables) if operations is None else operations
     keys = spine_keys(tables)
-    kept = kept.join(keys, KEY, "left_semi") if streaming or kept.isStreaming else keyed_join(
-        kept, keys, KEY, "left_semi")
+    if streaming or kept.isStreaming:
+        kept = kept.join(keys, KEY, "left_semi")
+    else:
+        bound = counted_rows(tables.target_train) + counted_rows(tables.sample_submission)
+        kept = keyed_join(kept, keys, KEY, "left_semi", dim_rows_bound=bound)
     aggs = [F.sum(F.coalesce(F.col("O2"), F.lit(0.0))).alias("sum_O2")]
     aggs += [_rule_measure(kind, text, measure).alias(name) for name, kind, text, measure in OPERATION_RULES]
     return kept.groupBy(KEY).agg(*aggs)
@@ -174,9 +178,11 @@ def blow_temperature_features(tables: PlantTables, once: bool = False) -> DataFr
     # A heat's distinct temperatures never outnumber its gas readings.
     bound = reading_bound(tables)
     if once:
-        in_blow = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left_semi")
+        in_blow = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left_semi",
+                                 dim_rows_bound=counted_rows(tables.chronom))
         return temperature_stats(in_blow.select(KEY, "T"), readings.select(KEY).distinct(), bound)
-    joined = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left")
+    joined = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left",
+                            dim_rows_bound=counted_rows(tables.chronom))
     matched = joined.select(KEY, F.when(F.col("VR_NACH").isNotNull(), F.col("T")).alias("T"))
     return temperature_stats(matched, readings_bound=bound)
 
