@@ -160,8 +160,6 @@ def heat_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.heat_activity_summary(_t(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "Row", "SparkSession", "F", "KEY"}]
-
 
 # Folds and simple scores
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +196,5 @@ def prediction_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     from meltline.session import work_dir
     from meltline.sources.sink import read_predictions_csv, write_predictions_csv
     path = os.path.join(work_dir(spark, "predictions"), "sample_submission.csv")
-    os.makedirs(os.path.dirname(path), exist_ok=True)
     write_predictions_csv(_t(spark, data_dir).sample_submission, path)
     return read_predictions_csv(spark, path)

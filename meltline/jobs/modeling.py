@@ -21,7 +21,7 @@ from meltline.models.regressors import BoostParams, OutcomeModel, fit_outcome_mo
 from meltline.models.validation import (data_fingerprint, early_stopped_fit, fingerprint, forward_selection,
                                         run_folds, tune)
 from meltline.plans import matrix as mx
-from meltline.session import materialize, work_dir
+from meltline.session import materialize, path_exists, work_dir
 from meltline.sources.sink import read_predictions_csv, write_predictions_csv
 from meltline.sources.tables import PlantTables
 
@@ -46,7 +46,7 @@ _SESSIONS: dict[tuple[int, str], Training] = {}
 
 def training(spark: SparkSession, data_dir: str) -> Training:
     """The materialised training matrix with folds, built once per session and input fingerprint."""
-    fp = data_fingerprint(data_dir, MATRIX_TABLES)
+    fp = data_fingerprint(spark, data_dir, MATRIX_TABLES)
     key = (id(spark), fp)
     if key not in _SESSIONS:
         t = PlantTables(spark, data_dir)
@@ -61,7 +61,7 @@ def fitted_model(spark: SparkSession, data_dir: str, params: BoostParams = DEFAU
     """Both target models fitted on every training row, saved once and loaded by later jobs."""
     tr = training(spark, data_dir)
     path = work_dir(spark, os.path.join("models", fingerprint(tr.fp, params.label())))
-    if os.path.exists(os.path.join(path, "meta", "_SUCCESS")):
+    if path_exists(spark, os.path.join(path, "meta", "_SUCCESS")):
         return OutcomeModel.load(spark, path)
     model = fit_outcome_model(tr.matrix, tr.features, tr.categorical, TARGETS, params)
     model.save(path)

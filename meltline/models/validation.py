@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meltline.config import KEY, N_FOLDS, TARGETS
-from meltline.session import materialize
-from meltline.models.regressors import (FEATURES_COL, BoostParams, OutcomeModel, fit_outcome_model,
+from meltline.session import list_files, materialize, path_exists
+from meltline.sources.tables import table_path
+from meltline.models.regressors import (BoostParams, OutcomeModel, fit_outcome_model,
                                         fit_preprocessing, gbt, max_categories)
 
 FOLD_THREADS = 5
@@ -30,27 +31,14 @@ def fingerprint(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
-def data_fingerprint(data_dir: str, tables: tuple[str, ...]) -> str:
+def data_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
     """Identity of the input tables: path, size and modification time of every file."""
-    items = [os.path.realpath(data_dir)]
+    items = [data_dir]
     for t in tables:
-        base = os.path.join(data_dir, f"{t}.parquet")
-        paths = [base] if os.path.isfile(base) else [
-            os.path.join(r, f) for r, _, fs in os.walk(base) for f in sorted(fs)]
-        for p in paths:
-            st = os.stat(p)
-            items.append(f"{p}:{st.st_size}:{int(st.st_mtime)}")
+        items += [f"{p}:{n}:{m}" for p, n, m in list_files(spark, table_path(data_dir, t))]
     return fingerprint(*items)
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 @dataclass
 class FoldRun:
     """Out-of-fold predictions and the fold models of one cross-validation run."""
@@ -90,6 +78,7 @@ def run_folds(matrix: DataFrame, folds: DataFrame, features: list[str], categori
     Preprocessing is fitted inside each fold on its training rows only. Each fold writes its predictions and
     model under ``run_dir/fold=f`` and is skipped when a previous run already finished it.
     """
+    spark = matrix.sparkSession
     m = matrix.join(folds, KEY)
     present = sorted(r[0] for r in folds.select("fold").distinct().collect())
     if present != list(range(k)):
@@ -97,7 +86,7 @@ def run_folds(matrix: DataFrame, folds: DataFrame, features: list[str], categori
 
     def one(f: int) -> int:
         out = os.path.join(run_dir, f"fold={f}")
-        if _done(os.path.join(out, "pred")):
+        if path_exists(spark, os.path.join(out, "pred", "_SUCCESS")):
             return f
         train = m.where(F.col("fold") != f)
         held = m.where(F.col("fold") == f)
@@ -266,6 +255,3 @@ def forward_selection(train: DataFrame, holdout: DataFrame, features: list[str],
     best_step.selected = True
     return steps
 
-
-__all__ = ["FEATURES_COL", "run_folds", "early_stopped_fit", "tune", "forward_selection", "FoldRun",
-           "data_fingerprint", "fingerprint"]

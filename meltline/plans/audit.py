@@ -11,7 +11,7 @@ from meltline.config import KEY
 from meltline.operators.cutoff import cutoff_classes
 from meltline.operators.joins import keyed_join
 from meltline.plans.spine import both_spines, spine_keys
-from meltline.schemas import EVENT_TIME, OPTIONAL, PLANT_TABLES, SCHEMAS
+from meltline.schemas import EVENT_TIME, OPTIONAL, PLANT_TABLES
 from meltline.sources.tables import PlantTables
 
 HEAT_TABLES = ("plavki", "chugun", "chronom", "sip", "gas", "produv", "lom")
@@ -143,6 +143,3 @@ def label_summary(tables: PlantTables) -> DataFrame:
         F.min("C").alias("c_min"), F.max("C").alias("c_max"), F.avg("C").alias("c_avg"),
     )
 
-
-__all__ = ["late_row_audit", "orphan_heat_rows", "repeated_row_counts", "header_duplicates",
-           "validate_required_columns", "heat_activity_summary", "label_summary", "SCHEMAS"]

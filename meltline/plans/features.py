@@ -16,7 +16,6 @@ from meltline.functions.time import elapsed_minutes, elapsed_seconds
 from meltline.operators.cutoff import before_cutoff
 from meltline.operators.intervals import interval_pairs
 from meltline.operators.joins import counted_rows, keyed_join, max_rows_per_key
-from meltline.operators.ordering import first_last
 from meltline.operators.quantiles import buffer_limit, percentile_agg
 from meltline.plans.spine import both_spines, spine_keys
 from meltline.sources.tables import PlantTables
@@ -207,10 +206,3 @@ def scrap_charge_features(tables: PlantTables) -> DataFrame:
         F.count_distinct("NML").alias("lom_kinds"),
     )
 
-
-__all__ = [
-    "pre_cutoff_gas", "pre_cutoff_operations", "pre_cutoff_additions", "pre_cutoff_blow_rows", "blows",
-    "blow_reading_pairs", "static_features", "operation_features", "addition_features",
-    "gas_channel_features", "blow_temperature_features", "blow_flow_features", "scrap_charge_features",
-    "first_last",
-]

@@ -54,12 +54,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's own files (stream state, loaded tables), inside the checkpoint folder."""
+    """A folder for a job's own files (fitted models, folds, stream state), inside the checkpoint folder."""
     base = checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    path = os.path.join(base, name)
-    return path
+    return os.path.join(base, name)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach (local, HDFS, object stores)."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """``(path, size, modification time)`` of every file under ``path``, recursively, sorted by path."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -10,10 +10,8 @@ from meltline.schemas import PLANT_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
-    path = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.exists(path) or "://" in data_dir:
-        return path
-    return os.path.join(data_dir, name)
+    """Where a table lives: ``<folder>/<table>.parquet`` (a file or a folder of Parquet files)."""
+    return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
