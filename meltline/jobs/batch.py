@@ -90,6 +90,18 @@ def test_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.feature_matrix(_t(spark, data_dir), "test")
 
 
+def blow_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.blow_time_features(_t(spark, data_dir))
+
+
+def extended_train_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mx.extended_feature_matrix(_t(spark, data_dir), "train")
+
+
+def extended_test_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mx.extended_feature_matrix(_t(spark, data_dir), "test")
+
+
 def feature_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = mx.column_roles(mx.feature_matrix(_t(spark, data_dir), "train").schema)
     schema = "column string, block string, role string, position int"

@@ -43,23 +43,29 @@ class Training:
 
 _SESSIONS: dict[tuple[int, str], Training] = {}
 
+# Matrix variants: the 84-feature matrix, and the same plus scrap, blow-flow and blow-time blocks.
+MATRICES = {"base": mx.feature_matrix, "extended": mx.extended_feature_matrix}
+EXTENDED_TABLES = MATRIX_TABLES + ("lom", "produv")
 
-def training(spark: SparkSession, data_dir: str) -> Training:
-    """The materialised training matrix with folds, built once per session and input fingerprint."""
-    fp = data_fingerprint(spark, data_dir, MATRIX_TABLES)
+
+def training(spark: SparkSession, data_dir: str, variant: str = "base") -> Training:
+    """The materialised training matrix with folds, built once per session, input fingerprint and variant."""
+    tables = EXTENDED_TABLES if variant == "extended" else MATRIX_TABLES
+    fp = fingerprint(variant, data_fingerprint(spark, data_dir, tables))
     key = (id(spark), fp)
     if key not in _SESSIONS:
         t = PlantTables(spark, data_dir)
-        matrix = materialize(mx.feature_matrix(t, "train"))
+        matrix = materialize(MATRICES[variant](t, "train"))
         folds = materialize(assign_folds(matrix.select(KEY)))
         _SESSIONS[key] = Training(t, matrix, folds, mx.feature_columns(matrix.schema),
                                   mx.categorical_columns(matrix.schema), fp)
     return _SESSIONS[key]
 
 
-def fitted_model(spark: SparkSession, data_dir: str, params: BoostParams = DEFAULT_PARAMS) -> OutcomeModel:
+def fitted_model(spark: SparkSession, data_dir: str, params: BoostParams = DEFAULT_PARAMS,
+                 variant: str = "base") -> OutcomeModel:
     """Both target models fitted on every training row, saved once and loaded by later jobs."""
-    tr = training(spark, data_dir)
+    tr = training(spark, data_dir, variant)
     path = work_dir(spark, os.path.join("models", fingerprint(tr.fp, params.label())))
     if path_exists(spark, os.path.join(path, "meta", "_SUCCESS")):
         return OutcomeModel.load(spark, path)
@@ -89,8 +95,8 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "target string, feature string, importance double")
 
 
-def _fold_run(spark: SparkSession, data_dir: str, params: BoostParams = DEFAULT_PARAMS):
-    tr = training(spark, data_dir)
+def _fold_run(spark: SparkSession, data_dir: str, params: BoostParams = DEFAULT_PARAMS, variant: str = "base"):
+    tr = training(spark, data_dir, variant)
     run_dir = work_dir(spark, os.path.join("cv", fingerprint(tr.fp, params.label())))
     return tr, run_folds(tr.matrix, tr.folds, tr.features, tr.categorical, run_dir, params)
 
@@ -169,3 +175,17 @@ def outcome_submission(spark: SparkSession, data_dir: str, run_name: str | None
     path = os.path.join(out_dir, f"{name}.csv")
     write_predictions_csv(preds, path)
     return read_predictions_csv(spark, path)
+
+
+def extended_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit rate per fold of the two-target model on the extended matrix (same folds as the base model)."""
+    _, run = _fold_run(spark, data_dir, variant="extended")
+    scores = hit_rate_by(run.predictions(spark), ["fold"])
+    return scores.select(F.col("fold").cast("int"), "heats", "hit_rate")
+
+
+def extended_predict_test_heats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every test heat with the two-target model fitted on the extended training matrix."""
+    model = fitted_model(spark, data_dir, variant="extended")
+    test = mx.extended_feature_matrix(training(spark, data_dir, "extended").tables, "test")
+    return model.transform(test).select(KEY, "TST_pred", "C_pred")

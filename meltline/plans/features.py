@@ -197,6 +197,19 @@ def blow_flow_features(tables: PlantTables) -> DataFrame:
     return kept.groupBy(KEY).agg(*aggs)
 
 
+def blow_time_features(tables: PlantTables) -> DataFrame:
+    """Per heat with a blow that ended before the heat's end: blows, their total seconds and oxygen.
+
+    Seconds are rounded half to even per blow before summing; oxygen NULLs count as 0.
+    """
+    kept = pre_cutoff_operations(tables).where(F.col("NOP") == F.lit(BLOW_LABEL))
+    return kept.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("blow_ops"),
+        F.sum(elapsed_seconds("VR_NACH", "VR_KON")).alias("blow_sec"),
+        F.sum(F.coalesce(F.col("O2"), F.lit(0.0))).alias("blow_o2"),
+    )
+
+
 def scrap_charge_features(tables: PlantTables) -> DataFrame:
     """Rows, total and largest weight, and number of distinct scrap kinds per heat (no cutoff)."""
     return tables.lom.groupBy(KEY).agg(

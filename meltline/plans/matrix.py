@@ -19,7 +19,7 @@ from meltline.plans.spine import drop_unlabeled, exclude_heats, split_spine
 from meltline.schemas import SCHEMAS
 from meltline.sources.tables import PlantTables
 
-BLOCKS = ("static", "operations", "additions", "gas", "blow")
+BLOCKS = ("static", "operations", "additions", "gas", "blow", "scrap", "blow_flow", "blow_time")
 CATEGORICAL = ("plavka_NMZ", "plavka_NAPR_ZAD", "plavka_TIPE_FUR", "plavka_TIPE_GOL", "first_sip", "last_sip")
 
 
@@ -44,6 +44,16 @@ def feature_matrix(tables: PlantTables, split: str) -> DataFrame:
     return merge_blocks(fe.static_features(tables, spine), list(block_frames(tables).values()))
 
 
+def extended_feature_matrix(tables: PlantTables, split: str) -> DataFrame:
+    """The feature matrix plus the scrap charge, blow-flow readings and blow time of each heat.
+
+    Final carbon and temperature depend on how long oxygen was blown and on the scrap charged, which the
+    base blocks do not measure directly.
+    """
+    return merge_blocks(feature_matrix(tables, split), [
+        fe.scrap_charge_features(tables), fe.blow_flow_features(tables), fe.blow_time_features(tables)])
+
+
 def merge_blocks(spine: DataFrame, blocks: list[DataFrame], key: str = KEY) -> DataFrame:
     """Left-join per-heat blocks onto the spine in order; a column name appearing twice is an error."""
     seen = set(spine.columns)
@@ -85,6 +95,9 @@ def block_columns() -> dict[str, list[str]]:
         + ["first_sip", "last_sip"],
         "gas": [f"{s}_{ch.lower()}" for ch in GAS_CHANNELS for s in ("min", "max", "avg", "srd")],
         "blow": list(fe.BLOW_T_COLUMNS),
+        "scrap": ["lom_rows", "lom_total_kg", "lom_max_kg", "lom_kinds"],
+        "blow_flow": ["blow_rows", *[f"{s}_{c}" for c in ("ras", "pol") for s in ("min", "max", "avg", "std")]],
+        "blow_time": ["blow_ops", "blow_sec", "blow_o2"],
     }
 
 

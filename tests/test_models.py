@@ -148,3 +148,15 @@ def test_submission_file(spark, sf001):
     assert lines[0] == "NPLV,TST,C" and all(line.split(",")[0].isdigit() for line in lines[1:])
     with pytest.raises(ValueError):
         modeling.outcome_submission(spark, sf001, run_name="   ")
+
+
+def test_extended_matrix_and_model(spark, sf001):
+    ext = batch.extended_train_feature_matrix(spark, sf001)
+    base = batch.train_feature_matrix(spark, sf001)
+    assert ext.columns[:90] == base.columns and len(ext.columns) == 106
+    assert ext.count() == base.count()
+    cv = modeling.extended_cross_validation(spark, sf001).collect()
+    assert sum(r["heats"] for r in cv) == base.count() and all(0 <= r["hit_rate"] <= 1 for r in cv)
+    preds = modeling.extended_predict_test_heats(spark, sf001).collect()
+    assert len(preds) == batch.test_feature_matrix(spark, sf001).count()
+    assert all(math.isfinite(r["TST_pred"]) and math.isfinite(r["C_pred"]) for r in preds)

@@ -38,6 +38,7 @@ JOBS = {
     "fold_assignment": batch.fold_assignment,
     "baseline_cv_hit_rate": batch.baseline_cv_hit_rate,
     "sql_elapsed_functions": batch.sql_elapsed_functions,
+    "blow_time_features": batch.blow_time_features,
 }
 
 
