@@ -69,8 +69,9 @@ def list_csv_files(spark: SparkSession, csv_dir: str) -> dict[str, tuple[str, st
 def read_csv_typed(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, dict[str, str]]:
     """The CSV file cast to the table's declared schema, and a description of any violations."""
     schema = SCHEMAS[table]
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE").csv(path))
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         return raw, {"missing columns": ", ".join(missing)}
