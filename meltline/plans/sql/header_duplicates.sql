@@ -1,5 +1,5 @@
-SELECT 'plavki' AS "table", NPLV, sum(n) AS row_count, count(*) AS distinct_rows
+SELECT 'plavki' AS "table", NPLV, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows
 FROM (SELECT *, count(*) AS n FROM plavki GROUP BY ALL) g GROUP BY NPLV HAVING sum(n) >= 2
 UNION ALL
-SELECT 'chugun' AS "table", NPLV, sum(n) AS row_count, count(*) AS distinct_rows
+SELECT 'chugun' AS "table", NPLV, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows
 FROM (SELECT *, count(*) AS n FROM chugun GROUP BY ALL) g GROUP BY NPLV HAVING sum(n) >= 2
