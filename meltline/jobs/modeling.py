@@ -75,18 +75,21 @@ def fitted_model(spark: SparkSession, data_dir: str, params: BoostParams = DEFAU
 
 
 def two_target_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the TST and C models on every training row; return their predictions on those rows."""
     tr = training(spark, data_dir)
     model = fitted_model(spark, data_dir)
     return model.transform(tr.matrix).select(KEY, "TST", "C", "TST_pred", "C_pred")
 
 
 def predict_test_heats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict TST and C for every test-matrix row with the saved full-data models."""
     model = fitted_model(spark, data_dir)
     test = mx.feature_matrix(training(spark, data_dir).tables, "test")
     return model.transform(test).select(KEY, "TST_pred", "C_pred")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each of the 84 features in each target's model (sums to 1 per target)."""
     model = fitted_model(spark, data_dir)
     rows = []
     for t, m in model.models.items():
@@ -102,6 +105,7 @@ def _fold_run(spark: SparkSession, data_dir: str, params: BoostParams = DEFAULT_
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every training row with the models fitted without its fold."""
     _, run = _fold_run(spark, data_dir)
     return run.predictions(spark).select(KEY, F.col("fold").cast("int"), "TST", "C", "TST_pred", "C_pred")
 
@@ -114,12 +118,14 @@ def fold_ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tolerance hit rate per fold of the two-target model, from the out-of-fold predictions."""
     _, run = _fold_run(spark, data_dir)
     scores = hit_rate_by(run.predictions(spark), ["fold"])
     return scores.select(F.col("fold").cast("int"), "heats", "hit_rate")
 
 
 def early_stopped_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow trees per target until ten rounds bring no better holdout MAE (fold 0 held out)."""
     tr = training(spark, data_dir)
     m = tr.matrix.join(tr.folds, KEY)
     train, holdout = m.where(F.col("fold") != 0), m.where(F.col("fold") == 0)
@@ -131,6 +137,7 @@ def early_stopped_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, budget_s: float = 600.0) -> DataFrame:
+    """Cross-validated MSE of candidate learner settings per target within a time budget; marks the best."""
     tr = training(spark, data_dir)
     trials = tune(tr.matrix.join(tr.folds, KEY), tr.features, tr.categorical, TARGETS, budget_s=budget_s)
     best = {}
@@ -142,6 +149,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, budget_s: float =
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance-ranked forward selection per target; the best subset is marked selected."""
     tr = training(spark, data_dir)
     m = tr.matrix.join(tr.folds, KEY)
     train, holdout = m.where(F.col("fold") != 0), m.where(F.col("fold") == 0)
