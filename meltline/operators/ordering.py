@@ -17,7 +17,25 @@ from meltline.session import materialize
 
 POS = "_pos"        # 0-based position of the row's first unit in its group
 GROUP_N = "_group_n"  # total weight of the group
-_PID, _W = "_pid", "_unit_weight"
+_PID, _W, _TIE = "_pid", "_unit_weight", "_row_id"
+
+
+def range_chunks(df: DataFrame, group_cols: Sequence[str], orders: Sequence[Column],
+                 weight: str | None = None, num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on (group, order, row id), with its partition id frozen in ``_pid``.
+
+    The row id as the last sort column lets the range partitioner split even a group of identical rows;
+    such rows are interchangeable, so any order among them is a valid ranking. The partition id is
+    nondeterministic, so the result is checkpointed: later reads agree with each other and survive the loss
+    of an executor.
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    ranged = (df.withColumn(_W, w).withColumn(_TIE, F.monotonically_increasing_id())
+              .repartitionByRange(parts, *[F.col(c) for c in group_cols], *orders, F.col(_TIE))
+              .withColumn(_PID, F.spark_partition_id()))
+    return materialize(ranged)
 
 
 def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
@@ -28,18 +46,10 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     row is one unit, so ``_pos + 1`` is the row number. Rows equal in every order column take consecutive
     positions in an arbitrary order among themselves.
     """
-    spark = df.sparkSession
     group_cols = list(group_cols)
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-
-    ranged = (df.withColumn(_W, w)
-              .repartitionByRange(parts, *[F.col(c) for c in group_cols], *orders)
-              .withColumn(_PID, F.spark_partition_id()))
-    # The partition id is nondeterministic; freezing it keeps both uses below consistent and survives the
-    # loss of an executor.
-    ranged = materialize(ranged)
+    ranged = range_chunks(df, group_cols, orders, weight, num_partitions)
+    orders = [*orders, F.col(_TIE)]
 
     chunks = ranged.groupBy(_PID, *group_cols).agg(F.sum(_W).alias("_chunk"))
     # With no group columns the whole table is one group; its chunk table has one row per partition.
@@ -55,7 +65,7 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     with_local = ranged.withColumn("_local_end", F.sum(_W).over(local))
     out = with_local.join(chunks, [_PID, *group_cols])
     return out.withColumn(POS, F.col("_offset") + F.col("_local_end") - F.col(_W)).drop(
-        "_offset", "_local_end", _PID, _W)
+        "_offset", "_local_end", _PID, _W, _TIE)
 
 
 def first_last(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str,

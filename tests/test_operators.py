@@ -120,3 +120,16 @@ def test_max_rows_per_key(skewed):
     from meltline.operators.joins import max_rows_per_key
     want = max(sum(1 for r in skewed.collect() if r["k"] == k) for k in {r["k"] for r in skewed.collect()})
     assert max_rows_per_key(skewed, "k") == want == 1000
+
+
+def test_ordered_positions_split_a_group_of_copies(spark):
+    # A made-up group of 4,000 identical rows next to a few other rows.
+    rows = [(1, 5.0)] * 4000 + [(1, 1.0), (1, 9.0), (2, 3.0)]
+    df = spark.createDataFrame(rows, "k long, v double").repartition(4)
+    from meltline.operators.ordering import range_chunks
+    chunks = range_chunks(df, ["k"], [F.col("v")], num_partitions=8)
+    assert chunks.where((F.col("k") == 1) & (F.col("v") == 5.0)).select("_pid").distinct().count() > 1
+    out = ordered_positions(df, ["k"], ["v"], num_partitions=8)
+    got = sorted((r["k"], r["v"], r[POS]) for r in out.collect())
+    want = sorted([(1, 1.0, 0)] + [(1, 5.0, i) for i in range(1, 4001)] + [(1, 9.0, 4001), (2, 3.0, 0)])
+    assert got == want
