@@ -23,8 +23,6 @@ def build_session(master: str | None = None, app_name: str = "meltline", **conf:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        # Row counts of Parquet tables come from file footers.
-        "spark.sql.parquet.aggregatePushdown": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
