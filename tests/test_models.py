@@ -160,3 +160,22 @@ def test_extended_matrix_and_model(spark, sf001):
     preds = modeling.extended_predict_test_heats(spark, sf001).collect()
     assert len(preds) == batch.test_feature_matrix(spark, sf001).count()
     assert all(math.isfinite(r["TST_pred"]) and math.isfinite(r["C_pred"]) for r in preds)
+
+
+def test_fold_predictions_ignore_their_own_labels(spark, sf001):
+    import os
+    from meltline.models.validation import run_folds
+    from meltline.session import work_dir
+    tr = modeling.training(spark, sf001)
+    def preds(df):
+        return sorted((r["NPLV"], round(r["TST_pred"], 9), round(r["C_pred"], 12)) for r in df.collect())
+
+    base = preds(modeling.out_of_fold_predictions(spark, sf001).where("fold = 0"))
+    m = tr.matrix.join(tr.folds, "NPLV")
+    changed = m.withColumn("TST", F.when(F.col("fold") == 0, F.lit(9999.0)).otherwise(F.col("TST"))) \
+               .withColumn("C", F.when(F.col("fold") == 0, F.lit(-1.0)).otherwise(F.col("C"))).drop("fold")
+    run = run_folds(changed, tr.folds, tr.features, tr.categorical, work_dir(spark, "cv-changed-labels"),
+                    modeling.DEFAULT_PARAMS)
+    again = preds(run.predictions(spark).where("fold = 0"))
+    assert again and again == base
+    assert os.path.basename(run.run_dir) == "cv-changed-labels"
