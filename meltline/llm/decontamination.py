@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meltline.llm.tables import id_and_text, read_corpus_table, row_key, stored, text_slices
+from meltline.llm.tables import id_and_text, read_corpus_table, row_key, split_runs, stored, text_slices
 
 WINDOW_WORDS = 10
 NEAR = 2  # how far a word may lie from its place in a proximity match
@@ -35,19 +35,8 @@ _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in order, and how many each text has. A-Z are lower-cased; texts not null."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-    if offsets[0] == offsets[-1]:
-        return pa.array([], pa.string()), np.zeros(len(texts), np.int64)
-    data = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]]
-    inside = _IN_WORD[data]
-    begins = np.concatenate(([True], inside[1:] != inside[:-1], [True]))
-    begins[offsets - offsets[0]] = True
-    edges = np.flatnonzero(begins).astype(np.int32)
-    is_word = inside[edges[:-1]]
-    runs = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-    counts = np.diff(np.searchsorted(edges[:-1][is_word], offsets - offsets[0]))
-    return runs.filter(pa.array(is_word)), counts
+    """The words of all texts in order, A-Z lower-cased, and how many each text has."""
+    return split_runs(texts, _LOWER, _IN_WORD)
 
 
 INDEX_SCHEMA = ("rows array<long>, ids array<long>, keys array<long>, starts array<long>, n_words array<long>, "

@@ -6,6 +6,7 @@ import os
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,26 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start)
 
 
+def split_runs(texts: pa.Array, fold: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and how many each text has.
+
+    ``fold`` maps every byte to the one it counts as, ``inside`` tells which of those belong to words. All bytes
+    outside ASCII must be kept and belong to words, so that characters stay whole. ``texts`` has no nulls.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    if offsets[0] == offsets[-1]:
+        return pa.array([], pa.string()), np.zeros(len(texts), np.int64)
+    data = fold[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]]
+    in_word = inside[data]
+    begins = np.concatenate(([True], in_word[1:] != in_word[:-1], [True]))
+    begins[offsets - offsets[0]] = True
+    edges = np.flatnonzero(begins).astype(np.int32)
+    is_word = in_word[edges[:-1]]
+    runs = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    counts = np.diff(np.searchsorted(edges[:-1][is_word], offsets - offsets[0]))
+    return runs.filter(pa.array(is_word)), counts
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder beside the session's checkpoints and read it back.
 
