@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,8 @@ import pyarrow.compute as pc
 
 TOKENIZER = "byte_bpe_50k.json"
 
+REMEMBERED = 300_000  # pre-tokens whose ids a worker keeps between slices
+
 _LETTER, _NUMBER, _SYMBOL, _SPACE, _UNKNOWN = 0, 1, 2, 3, 255
 
 
@@ -32,9 +35,9 @@ def read_tokenizer(path: str) -> tuple[str, bytes]:
     return Path(path).suffix, Path(path).read_bytes()
 
 
-def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     counts = np.fromiter(map(len, lists), np.int64, len(lists))
-    return (np.concatenate([np.asarray(x, np.uint32) for x in lists]) if len(lists) else np.zeros(0, np.uint32)), counts
+    return np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum()), counts
 
 
 class PieceEncoder:
@@ -61,6 +64,7 @@ class PieceEncoder:
             "use_regex", True) and not before["add_prefix_space"]
         self._split = model.pre_tokenizer.pre_tokenize_str if self.by_pretoken else None
         self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
+        self._known: dict[str, list[int]] = {}
 
     def _kind(self, char: str) -> int:
         """Letter, number, symbol or white space, as the tokenizer itself sees it: it joins its like."""
@@ -105,6 +109,14 @@ class PieceEncoder:
         pieces = pa.StringArray.from_buffers(len(at), pa.py_buffer(bounds), pa.py_buffer(data))
         return pieces, np.diff(np.searchsorted(at, edges))
 
+    def _encode_pretokens(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of distinct pre-tokens; those met in earlier slices are looked up."""
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        new = [p for p in pieces if p not in self._known]
+        self._known.update(zip(new, self._encode(new), strict=True))
+        return [self._known[p] for p in pieces]
+
     def _runs(self, texts: pa.Array):
         """Runs of texts with a flag: whether special tokens occur in them, which the library must find."""
         if not self.by_pretoken:
@@ -125,8 +137,8 @@ class PieceEncoder:
             if plain:
                 pieces, n = self.pretokens(run)
                 coded = pieces.dictionary_encode()
-                sizes = np.fromiter(map(len, self._encode(coded.dictionary.to_pylist())), np.int64,
-                                    len(coded.dictionary))
+                ids = self._encode_pretokens(coded.dictionary.to_pylist())
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
                 total = np.concatenate(([0], np.cumsum(sizes[coded.indices.to_numpy(zero_copy_only=False)])))
                 ends = np.cumsum(n)
                 found.append(total[ends] - total[ends - n])
@@ -143,7 +155,7 @@ class PieceEncoder:
             else:
                 pieces, tokens = self.pretokens(run)
                 coded = pieces.dictionary_encode()
-                table, sizes = _flat(self._encode(coded.dictionary.to_pylist()))
+                table, sizes = _flat(self._encode_pretokens(coded.dictionary.to_pylist()))
                 codes = coded.indices.to_numpy(zero_copy_only=False)
                 each = sizes[codes]
                 ends = np.cumsum(each)
