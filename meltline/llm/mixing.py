@@ -72,8 +72,10 @@ def with_memberships(docs: DataFrame, model: PipelineModel | None, n_domains: in
         return rows.withColumn("_mix_domains", F.array(*first)).drop("_mix_words")
     odds = F.array_append(vector_to_array("_mix_odds"), F.lit(0.0))
     padded = F.array(*[F.coalesce(F.get(odds, F.lit(i)), F.lit(0.0)) for i in range(n_domains)])
-    return model.transform(rows).withColumn("_mix_domains", padded).drop(
-        "_mix_words", "_mix_counts", "_mix_features", "_mix_raw", "_mix_odds", "_mix_best")
+    # A generated column is computed once per row. A plain one would be merged into later filters, which would
+    # run the classifier anew for every place where a rate uses it.
+    return model.transform(rows).select(*[F.col(c) for c in docs.columns], "_mix_tokens",
+                                        F.inline(F.array(F.struct(padded.alias("_mix_domains")))))
 
 
 def rate_of(steps: list[list[float]], most: float | None) -> Column:
