@@ -23,7 +23,7 @@ from meltline.llm.tables import id_and_text, read_corpus_table, row_key, split_r
 
 WINDOW_WORDS = 10
 NEAR = 2  # how far a word may lie from its place in a proximity match
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 BLOCK_CHARS = 4 << 20  # test text searched for at once; it is sent to every executor
 _CANDIDATES = 1 << 21  # start positions held at once while lists are intersected
 

@@ -16,11 +16,20 @@ from meltline.session import checkpoint_dir
 from meltline.sources.tables import table_path
 
 # Text handled at once by vectorised code, whose temporary arrays take about 20 bytes per byte of text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+
+# Text sent to a Python worker at once. Spark's own default lets long texts take several hundred MB per task.
+BATCH_BYTES = "8m"
+_BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, from any file system Spark can read."""
+    """The table ``<data_dir>/<name>.parquet``, from any file system Spark can read.
+
+    Also lowers the session's limit on Arrow batches to ``BATCH_BYTES``, for the jobs that read the table.
+    """
+    spark.conf.set(_BATCH_CONF, BATCH_BYTES)
     return spark.read.parquet(table_path(data_dir, name))
 
 
