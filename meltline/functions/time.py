@@ -52,8 +52,10 @@ def interval_parts(start: Column | str, end: Column | str) -> dict[str, Column]:
     }
 
 
-_SQL_MICROS = ("(extract(DAY FROM end_ts - start_ts) * 86400000000 + extract(HOUR FROM end_ts - start_ts) * 3600000000"
-               " + extract(MINUTE FROM end_ts - start_ts) * 60000000"
+# Each part is widened first: an hour in microseconds does not fit the integer that extract returns.
+_SQL_MICROS = ("(CAST(extract(DAY FROM end_ts - start_ts) AS BIGINT) * 86400000000"
+               " + CAST(extract(HOUR FROM end_ts - start_ts) AS BIGINT) * 3600000000"
+               " + CAST(extract(MINUTE FROM end_ts - start_ts) AS BIGINT) * 60000000"
                " + CAST(extract(SECOND FROM end_ts - start_ts) * 1000000 AS BIGINT))")
 
 SQL_FUNCTIONS = {

@@ -134,12 +134,13 @@ def heat_activity_summary(tables: PlantTables) -> DataFrame:
 
 
 def label_summary(tables: PlantTables) -> DataFrame:
-    """Per split: rows, NULL labels, and min, max, mean of each label."""
-    return both_spines(tables).groupBy("split").agg(
+    """Per split, also an empty one: rows, NULL labels, and min, max, mean of each label."""
+    found = both_spines(tables).groupBy("split").agg(
         F.count(F.lit(1)).alias("heats"),
         F.count_if(F.col("TST").isNull()).alias("tst_nulls"),
         F.count_if(F.col("C").isNull()).alias("c_nulls"),
         F.min("TST").alias("tst_min"), F.max("TST").alias("tst_max"), F.avg("TST").alias("tst_avg"),
         F.min("C").alias("c_min"), F.max("C").alias("c_max"), F.avg("C").alias("c_avg"),
     )
-
+    splits = tables.spark.range(1).select(F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"))
+    return splits.join(found, "split", "left").fillna(0, ["heats", "tst_nulls", "c_nulls"])

@@ -2,13 +2,13 @@
 
 Each CSV file holds one table (the file stem names it) with a header line. Columns bind by header name,
 never by position; every value is read as text and cast to the declared type, with no type inference. A
-file with an unparsable value or a NULL in a required column is rejected whole, before anything of it is
-written.
+file with an unparsable value, a NULL in a required column or a row of too few or too many fields is rejected
+whole, before anything of it is written.
 
 Tables live under ``<warehouse>/<table>/load_id=<file id>/``. A reload replaces the table; an append writes
 only the new file's partition, with dynamic partition overwrite, and records the file in a ledger
-afterwards. A rerun after a stop skips files already in the ledger and rewrites, rather than duplicates, a
-file whose write was interrupted.
+afterwards. A rerun after a stop skips files that the ledger records and whose rows the table still holds, and
+rewrites, rather than duplicates, a file whose write was interrupted.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 LOAD_ID = "load_id"
 LEDGER = "_ledger"
+MALFORMED = "_malformed_row"
 _LEDGER_SCHEMA = "table string, file string, load_id string, rows bigint"
 
 
@@ -69,13 +70,17 @@ def list_csv_files(spark: SparkSession, csv_dir: str) -> dict[str, tuple[str, st
 def read_csv_typed(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, dict[str, str]]:
     """The CSV file cast to the table's declared schema, and a description of any violations."""
     schema = SCHEMAS[table]
-    raw = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    # Without column pruning the reader compares each row's number of fields with the header's.
+    reader = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("escape", '"').option("columnPruning", False))
+    header = reader.csv(path).schema
+    missing = [f.name for f in schema.fields if f.name not in header.names]
     if missing:
-        return raw, {"missing columns": ", ".join(missing)}
-    typed_cols, checks = [], []
+        return reader.csv(path), {"missing columns": ", ".join(missing)}
+    raw = reader.option("columnNameOfCorruptRecord", MALFORMED).schema(
+        T.StructType([*header.fields, T.StructField(MALFORMED, T.StringType())])).csv(path)
+    typed_cols, checks = [], [F.count_if(F.col(MALFORMED).isNotNull()).alias("_malformed")]
     for i, f in enumerate(schema.fields):
         src = F.col(f"`{f.name}`")
         typed = src if isinstance(f.dataType, T.StringType) else src.try_cast(f.dataType)
@@ -85,6 +90,8 @@ def read_csv_typed(spark: SparkSession, path: str, table: str) -> tuple[DataFram
             checks.append(F.count_if(typed.isNull()).alias(f"_null{i}"))
     counts = raw.agg(*checks).first().asDict()
     problems = {}
+    if counts["_malformed"]:
+        problems["rows"] = f"{counts['_malformed']} with too few or too many fields"
     for i, f in enumerate(schema.fields):
         if counts.get(f"_bad{i}"):
             problems[f.name] = f"{counts[f'_bad{i}']} unparsable values"
@@ -99,12 +106,19 @@ def read_loaded(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     return spark.read.parquet(path).select(*[f.name for f in SCHEMAS[table].fields])
 
 
-def _ledger(spark: SparkSession, warehouse: str) -> set[str]:
-    path = os.path.join(warehouse, LEDGER)
-    p, fs = _hadoop(spark, path)
-    if not fs.exists(p):
-        return set()
-    return {r[0] for r in spark.read.schema(_LEDGER_SCHEMA).parquet(path).select(LOAD_ID).collect()}
+def _is_loaded(spark: SparkSession, warehouse: str, table: str, ident: str) -> bool:
+    """Whether the table holds all rows of a load that the ledger records.
+
+    The ledger alone can't tell: a reload since then has removed the rows, or a later write was interrupted.
+    """
+    for name in (LEDGER, table):
+        path, fs = _hadoop(spark, os.path.join(warehouse, name))
+        if not fs.exists(path):
+            return False
+    own = F.col(LOAD_ID) == ident
+    recorded = spark.read.schema(_LEDGER_SCHEMA).parquet(os.path.join(warehouse, LEDGER)).where(own).agg(
+        F.max("rows")).first()[0]
+    return recorded is not None and recorded == spark.read.parquet(os.path.join(warehouse, table)).where(own).count()
 
 
 def load_plant_csv(spark: SparkSession, csv_dir: str, warehouse: str, mode: str = "reload",
@@ -113,10 +127,9 @@ def load_plant_csv(spark: SparkSession, csv_dir: str, warehouse: str, mode: str
     if mode not in ("reload", "append"):
         raise ValueError(f"mode must be 'reload' or 'append', got {mode!r}")
     files = {t: v for t, v in list_csv_files(spark, csv_dir).items() if t in tables}
-    done = _ledger(spark, warehouse) if mode == "append" else set()
     result = LoadResult(report=None)
     for table, (path, ident) in sorted(files.items()):
-        if ident in done:
+        if mode == "append" and _is_loaded(spark, warehouse, table, ident):
             result.skipped.append(path)
             continue
         typed, problems = read_csv_typed(spark, path, table)
@@ -128,14 +141,15 @@ def load_plant_csv(spark: SparkSession, csv_dir: str, warehouse: str, mode: str
         writer = out.write.partitionBy(LOAD_ID)
         target = os.path.join(warehouse, table)
         if mode == "reload":
-            writer.mode("overwrite").parquet(target)
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
         rows = spark.read.parquet(target).where(F.col(LOAD_ID) == ident).count()
         spark.createDataFrame([(table, path, ident, rows)], _LEDGER_SCHEMA) \
             .write.mode("append").parquet(os.path.join(warehouse, LEDGER))
         result.loaded.append(path)
-    result.report = load_report(spark, warehouse, tables=[t for t in tables if t in files])
+    rejected = set(result.rejected)
+    result.report = load_report(spark, warehouse, tables=[t for t in tables if t in files and files[t][0] not in rejected])
     return result
 
 

@@ -94,3 +94,46 @@ def test_prediction_csv_job_reads_back_sorted(spark, sf001):
     assert sorted(tuple(r) for r in rows) == sorted(tuple(r) for r in src.collect())
     assert os.path.basename(sf001) == "sf0.01"
     assert src.where(F.col("NPLV").isNull()).count() == 0
+
+
+def test_append_after_reload_loads_again(spark, tmp_path):
+    """Reload, append, reload, append: the second append must bring back the rows the reload removed."""
+    one, two, wh = tmp_path / "b1", tmp_path / "b2", str(tmp_path / "wh")
+    one.mkdir()
+    two.mkdir()
+    write(one / "lom.csv", LOM_HEADER + "1.0,a,1,1\n")
+    write(two / "lom.csv", LOM_HEADER + "2.0,b,2,2\n3.0,c,3,3\n")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for _ in range(2):
+            load_plant_csv(spark, str(one), wh, "reload")
+            assert read_loaded(spark, wh, "lom").count() == 1
+            load_plant_csv(spark, str(two), wh, "append")
+            assert read_loaded(spark, wh, "lom").count() == 3
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+@pytest.mark.parametrize("rows,good", [('1.0,"a ""3"", b",1,1\n', True), ("1.0,a,1,1\n2.0,b,2\n", False),
+                                       ("1.0,a,1,1\n2.0,b,2,2,9\n", False)])
+def test_quotes_and_row_lengths(spark, tmp_path, rows, good):
+    source, wh = tmp_path / "in", str(tmp_path / "wh")
+    source.mkdir()
+    write(source / "lom.csv", LOM_HEADER + rows)
+    result = load_plant_csv(spark, str(source), wh, "reload")
+    assert bool(result.loaded) == good and bool(result.rejected) != good
+    if good:
+        assert read_loaded(spark, wh, "lom").first()["NML"] == 'a "3", b'
+    else:
+        assert result.report.count() == 0
+
+
+def test_sql_durations_equal_columns(spark):
+    from meltline.functions.time import elapsed_minutes, elapsed_seconds, register_sql_functions
+    register_sql_functions(spark)
+    start = F.lit("2026-03-01 12:00:00").cast("timestamp_ntz")
+    steps = spark.range(-2 * 1440, 2 * 1440, 7).select(
+        start.alias("s"), (start + F.make_interval(mins=F.col("id").cast("int"), secs=F.lit(29.5))).alias("e"))
+    wrong = steps.where((F.expr("elapsed_minutes(e, s)") != elapsed_minutes("s", "e"))
+                        | (F.expr("elapsed_seconds(e, s)") != elapsed_seconds("s", "e")))
+    assert wrong.count() == 0
