@@ -18,7 +18,6 @@ from meltline.sources.tables import table_path
 # Text handled at once by vectorised code, whose temporary arrays take about 20 bytes per byte of text.
 SLICE_BYTES = 2 << 20
 
-
 # Text sent to a Python worker at once. Spark's own default lets long texts take several hundred MB per task.
 BATCH_BYTES = "8m"
 _BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -45,7 +44,10 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows holding about ``limit`` bytes of text; a longer text comes alone."""
+    """Cut batches into runs of rows holding about ``limit`` bytes of text; a longer text comes alone.
+
+    After each batch, memory that Arrow no longer uses goes back to the system, as workers outlive their tasks.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start = held = 0
@@ -56,6 +58,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+        pa.default_memory_pool().release_unused()
 
 
 def split_runs(texts: pa.Array, fold: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
