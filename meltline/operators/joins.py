@@ -26,28 +26,37 @@ Condition = Callable[[DataFrame, DataFrame], Column]
 _HOW = {"inner", "left", "left_semi", "left_anti"}
 
 
-_ROW_COUNTS: dict[tuple[int, int], int] = {}
+def _identity(df: DataFrame) -> tuple[int, int, int]:
+    """What a remembered count belongs to: session, plan and planned size.
+
+    The size comes from the files that the plan found, so it changes when a table grows or is replaced.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return id(df.sparkSession), df.semanticHash(), size
+
+
+_ROW_COUNTS: dict[tuple[int, int, int], int] = {}
 
 
 def counted_rows(df: DataFrame) -> int:
-    """Row count of ``df``, remembered per session and analysed plan so repeated checks cost one job."""
-    key = (id(df.sparkSession), df.semanticHash())
+    """Row count of ``df``, remembered until its tables change, so repeated checks cost one job."""
+    key = _identity(df)
     if key not in _ROW_COUNTS:
         _ROW_COUNTS[key] = df.count()
     return _ROW_COUNTS[key]
 
 
-_KEY_MAXIMA: dict[tuple[int, int, tuple[str, ...]], int] = {}
+_KEY_MAXIMA: dict[tuple, int] = {}
 
 
 def max_rows_per_key(df: DataFrame, keys: str | Sequence[str]) -> int:
-    """The largest number of rows sharing one key, remembered per session and plan.
+    """The largest number of rows sharing one key, remembered until the tables change.
 
     Reads only the key columns and aggregates them next to the scan, so it is cheap even for the largest
     table. It bounds, for example, the distinct values any one heat can hold in a derived table.
     """
     keys = (keys,) if isinstance(keys, str) else tuple(keys)
-    memo = (id(df.sparkSession), df.semanticHash(), keys)
+    memo = (*_identity(df), keys)
     if memo not in _KEY_MAXIMA:
         widest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
         _KEY_MAXIMA[memo] = int(widest or 0)

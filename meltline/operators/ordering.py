@@ -66,17 +66,3 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     out = with_local.join(chunks, [_PID, *group_cols])
     return out.withColumn(POS, F.col("_offset") + F.col("_local_end") - F.col(_W)).drop(
         "_offset", "_local_end", _PID, _W, _TIE)
-
-
-def first_last(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str,
-               first_name: str, last_name: str) -> DataFrame:
-    """Per group, ``value`` of the row with the smallest and the largest ``order_cols`` (then ``value``).
-
-    One aggregate with struct minimum and maximum: partial aggregation keeps it skew-proof and no ranking or
-    self-join is needed.
-    """
-    key = F.struct(*[F.col(c) for c in order_cols], F.col(value).alias("_v"))
-    return df.groupBy(*group_cols).agg(
-        F.min(key)["_v"].alias(first_name),
-        F.max(key)["_v"].alias(last_name),
-    )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meltline.config import KEY
-from meltline.operators.cutoff import cutoff_classes
-from meltline.operators.joins import keyed_join
+from meltline.functions.time import elapsed_micros
+from meltline.operators.cutoff import CUTOFF, cutoff_classes, heat_cutoffs
+from meltline.operators.joins import counted_rows, keyed_join
 from meltline.plans.spine import both_spines, spine_keys
 from meltline.schemas import EVENT_TIME, OPTIONAL, PLANT_TABLES
 from meltline.sources.tables import PlantTables
@@ -144,3 +145,24 @@ def label_summary(tables: PlantTables) -> DataFrame:
     )
     splits = tables.spark.range(1).select(F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"))
     return splits.join(found, "split", "left").fillna(0, ["heats", "tst_nulls", "c_nulls"])
+
+
+def heat_timeline_gaps(tables: PlantTables, threshold_s: float = 3.0) -> DataFrame:
+    """Pauses of more than ``threshold_s`` seconds between neighbouring gas readings of a heat.
+
+    Repeated readings and those with NULL time change nothing. ``before_end`` tells whether the gap starts before the
+    heat's end and so touches the time that features use; it is false for heats without an end. Neighbours are
+    looked up within each hour of a heat and then between its hours, so one heat's readings spread over many tasks.
+    """
+    hour = [KEY, "_day", "_hour"]
+    times = tables.gas.where(F.col("Time").isNotNull()).select(
+        KEY, F.to_date("Time").alias("_day"), F.hour("Time").alias("_hour"), F.col("Time").alias("gap_start"))
+    within = times.withColumn("gap_end", F.lead("gap_start").over(Window.partitionBy(*hour).orderBy("gap_start")))
+    hours = times.groupBy(*hour).agg(F.min("gap_start").alias("_first"), F.max("gap_start").alias("gap_start"))
+    between = hours.withColumn("gap_end", F.lead("_first").over(Window.partitionBy(KEY).orderBy("_day", "_hour")))
+    pairs = within.select(KEY, "gap_start", "gap_end").unionByName(between.select(KEY, "gap_start", "gap_end"))
+    gaps = pairs.withColumn("gap_seconds", elapsed_micros("gap_start", "gap_end") / F.lit(1e6)).where(
+        F.col("gap_seconds") > threshold_s)
+    joined = keyed_join(gaps, heat_cutoffs(tables.plavki), KEY, "left", dim_rows_bound=counted_rows(tables.plavki))
+    return joined.select(KEY, "gap_start", "gap_end", "gap_seconds",
+                         F.coalesce(F.col("gap_start") < F.col(CUTOFF), F.lit(False)).alias("before_end"))

@@ -186,6 +186,25 @@ def blow_temperature_features(tables: PlantTables, once: bool = False) -> DataFr
     return temperature_stats(matched, readings_bound=bound)
 
 
+def blow_window_features(tables: PlantTables) -> DataFrame:
+    """Readings during blows before the heat's end, and minimum, maximum, mean and sample deviation of CO, CO2, O2.
+
+    One row per heat with a pre-cutoff reading; ``blow_readings`` is 0 and the rest NULL when none lies in a
+    blow. A reading counts once per blow row containing it.
+    """
+    channels = ("CO", "CO2", "O2")
+    readings = pre_cutoff_gas(tables).select(KEY, "Time", *channels)
+    spans = blows(tables).select(KEY, "VR_NACH", "VR_KON")
+    joined = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left",
+                            dim_rows_bound=counted_rows(tables.chronom))
+    aggs = [F.count("VR_NACH").alias("blow_readings")]
+    for ch in channels:
+        n, v = ch.lower(), F.when(F.col("VR_NACH").isNotNull(), F.col(ch))
+        aggs += [F.min(v).alias(f"min_{n}_produvka"), F.max(v).alias(f"max_{n}_produvka"),
+                 F.avg(v).alias(f"avg_{n}_produvka"), F.stddev_samp(v).alias(f"std_{n}_produvka")]
+    return joined.groupBy(KEY).agg(*aggs)
+
+
 def blow_flow_features(tables: PlantTables) -> DataFrame:
     """Rows, and min, max, mean, sample deviation of oxygen flow and lance height before the heat's end."""
     kept = pre_cutoff_blow_rows(tables)

@@ -15,12 +15,11 @@ PREDICTION_SCHEMA = "NPLV bigint, TST double, C double"
 def write_predictions_csv(preds: DataFrame, path: str) -> str:
     """Write ``preds`` (NPLV, TST, C) as exactly one CSV file at ``path``.
 
-    Rows are range-sorted by key across the cluster, then merged in partition order into one task for the
-    single output file. Doubles are written in their shortest round-trip form.
+    A single file has a single writer, so all rows go to one task, which sorts them by key and can spill. Doubles are written in their shortest round-trip form.
     """
     out = preds.select(F.col(KEY).cast("long").alias(KEY), *[F.col(t).cast("double") for t in TARGETS])
     staging = f"{path}.parts-{uuid.uuid4().hex}"
-    (out.orderBy(KEY).coalesce(1).write.mode("overwrite")
+    (out.repartition(1).sortWithinPartitions(KEY).write.mode("overwrite")
      .option("header", True).option("nullValue", "").csv(staging))
     spark = preds.sparkSession
     jvm = spark.sparkContext._jvm

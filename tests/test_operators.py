@@ -133,3 +133,14 @@ def test_ordered_positions_split_a_group_of_copies(spark):
     got = sorted((r["k"], r["v"], r[POS]) for r in out.collect())
     want = sorted([(1, 1.0, 0)] + [(1, 5.0, i) for i in range(1, 4001)] + [(1, 9.0, 4001), (2, 3.0, 0)])
     assert got == want
+
+
+def test_row_count_follows_a_growing_table(spark, tmp_path):
+    from meltline.operators.joins import counted_rows, max_rows_per_key
+    path = str(tmp_path / "table")
+    spark.range(5).write.parquet(path)
+    assert counted_rows(spark.read.parquet(path)) == 5
+    assert max_rows_per_key(spark.read.parquet(path), "id") == 1
+    spark.range(5000).write.mode("append").parquet(path)
+    assert counted_rows(spark.read.parquet(path)) == 5005
+    assert max_rows_per_key(spark.read.parquet(path), "id") == 2

@@ -39,6 +39,8 @@ JOBS = {
     "baseline_cv_hit_rate": batch.baseline_cv_hit_rate,
     "sql_elapsed_functions": batch.sql_elapsed_functions,
     "blow_time_features": batch.blow_time_features,
+    "blow_window_features": batch.blow_window_features,
+    "heat_timeline_gaps": batch.heat_timeline_gaps,
 }
 
 
@@ -56,7 +58,7 @@ def test_job_matches_reference_sql(spark, request, name, which):
 
 SKEW_PATH_JOBS = ["gas_channel_features", "operation_features", "addition_features", "blow_temperature_features",
                   "blow_temperature_features_once", "gas_temperature_by_operation", "blow_reading_pairs",
-                  "late_row_audit", "orphan_heat_rows", "pre_cutoff_gas"]
+                  "late_row_audit", "orphan_heat_rows", "pre_cutoff_gas", "blow_window_features", "heat_timeline_gaps"]
 
 
 @pytest.fixture
