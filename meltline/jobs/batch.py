@@ -107,6 +107,11 @@ def test_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.feature_matrix(_t(spark, data_dir), "test")
 
 
+def blow_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per heat: readings during blows before the end, and statistics of their CO, CO2 and O2."""
+    return fe.blow_window_features(_t(spark, data_dir))
+
+
 def blow_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per heat: blows ended before the end, their total seconds and oxygen."""
     return fe.blow_time_features(_t(spark, data_dir))
@@ -223,6 +228,11 @@ def baseline_cv_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(matrix, assign_folds(matrix))
 
 
+def heat_timeline_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pauses of more than three seconds between neighbouring gas readings of a heat."""
+    return audit.heat_timeline_gaps(_t(spark, data_dir))
+
+
 def hit_rate_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate of predicting each heat by the previous heat's labels."""
     from meltline.models.evaluation import persistence_hit_rate
@@ -244,10 +254,11 @@ def sql_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the test spine as a prediction file and read it back in file order."""
+    """Write the test spine as a prediction file of its own and read it back in file order."""
     import os
+    import uuid
     from meltline.session import work_dir
     from meltline.sources.sink import read_predictions_csv, write_predictions_csv
-    path = os.path.join(work_dir(spark, "predictions"), "sample_submission.csv")
+    path = os.path.join(work_dir(spark, "predictions"), f"sample_submission-{uuid.uuid4().hex}.csv")
     write_predictions_csv(_t(spark, data_dir).sample_submission, path)
     return read_predictions_csv(spark, path)

@@ -1,13 +1,14 @@
 """Model jobs on the feature matrix: fit, predict, cross-validate, stop early, tune, select, submit.
 
 The training matrix and its folds are materialised once per session and input fingerprint, then shared by
-every job below. Fitted models and finished folds are written under the session's checkpoint folder, keyed
-by the input fingerprint and settings, so prediction jobs reuse fitted models and a restarted
-cross-validation reuses finished folds.
+every job below. Fitted models and finished folds are written to the work folder, keyed by the input files, the
+learner settings and the code that makes features and models, so prediction jobs reuse fitted models and a
+restarted cross-validation reuses finished folds.
 """
 
 from __future__ import annotations
 
+import inspect
 import logging
 import os
 from dataclasses import dataclass
@@ -15,11 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meltline import config
 from meltline.config import KEY, TARGETS
+from meltline.functions import labels, time
+from meltline.models import evaluation, regressors
 from meltline.models.evaluation import assign_folds, hit_rate_by
 from meltline.models.regressors import BoostParams, OutcomeModel, fit_outcome_model
 from meltline.models.validation import (data_fingerprint, early_stopped_fit, fingerprint, forward_selection,
                                         run_folds, tune)
+from meltline.operators import cutoff, intervals, joins, ordering, quantiles
+from meltline.plans import features, spine
 from meltline.plans import matrix as mx
 from meltline.session import materialize, path_exists, work_dir
 from meltline.sources.sink import read_predictions_csv, write_predictions_csv
@@ -30,6 +36,10 @@ log = logging.getLogger(__name__)
 MATRIX_TABLES = ("target_train", "sample_submission", "plavki", "chugun", "chronom", "sip", "gas")
 DEFAULT_PARAMS = BoostParams()
 
+# Features, excluded heats, folds, seed and learners are set in these modules.
+MODEL_CODE = (config, labels, time, cutoff, intervals, joins, ordering, quantiles, features, spine, mx, evaluation,
+              regressors)
+
 
 @dataclass
 class Training:
@@ -51,7 +61,8 @@ EXTENDED_TABLES = MATRIX_TABLES + ("lom", "produv")
 def training(spark: SparkSession, data_dir: str, variant: str = "base") -> Training:
     """The materialised training matrix with folds, built once per session, input fingerprint and variant."""
     tables = EXTENDED_TABLES if variant == "extended" else MATRIX_TABLES
-    fp = fingerprint(variant, data_fingerprint(spark, data_dir, tables))
+    code = fingerprint(*[inspect.getsource(module) for module in MODEL_CODE])
+    fp = fingerprint(variant, code, data_fingerprint(spark, data_dir, tables))
     key = (id(spark), fp)
     if key not in _SESSIONS:
         t = PlantTables(spark, data_dir)
@@ -164,24 +175,26 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_NAME_CONF = "spark.meltline.runName"
 
 
-def outcome_submission(spark: SparkSession, data_dir: str, run_name: str | None = None) -> DataFrame:
-    """Cross-validate, fit on all training heats, predict the test heats and write ``<run name>.csv``.
+def outcome_submission(spark: SparkSession, data_dir: str, run_name: str | None = None,
+                       folder: str | None = None) -> DataFrame:
+    """Cross-validate, fit on all training heats, predict the test heats and write ``<folder>/<run name>.csv``.
 
-    The run name comes from the argument, else the ``spark.meltline.runName`` setting, else the
-    application name; an empty name is an error. Fold scores are logged and kept beside the file.
+    The run name comes from the argument, else from the ``spark.meltline.runName`` setting; a missing name is an
+    error. Without ``folder`` the file goes to a folder of the work folder that belongs to these input files.
+    Its path is logged. Fold scores are logged and kept beside the file.
     """
-    name = run_name or spark.conf.get(RUN_NAME_CONF, None) or spark.sparkContext.appName
-    if not name or not name.strip():
+    name = (run_name or spark.conf.get(RUN_NAME_CONF, None) or "").strip()
+    if not name:
         raise ValueError("a run name is required to name the submission file")
     scores = outcome_cross_validation(spark, data_dir)
-    out_dir = work_dir(spark, "submissions")
+    out_dir = folder or work_dir(spark, os.path.join("submissions", training(spark, data_dir).fp))
     scores.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.cv"))
     for r in scores.orderBy("fold").collect():
         log.info("fold %s: %s heats, hit rate %.4f", r["fold"], r["heats"], r["hit_rate"])
     preds = predict_test_heats(spark, data_dir).select(
         KEY, F.col("TST_pred").alias("TST"), F.col("C_pred").alias("C"))
-    path = os.path.join(out_dir, f"{name}.csv")
-    write_predictions_csv(preds, path)
+    path = write_predictions_csv(preds, os.path.join(out_dir, f"{name}.csv"))
+    log.info("predictions written to %s", path)
     return read_predictions_csv(spark, path)
 
 

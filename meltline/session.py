@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WORK_CONF = "spark.meltline.workDir"
 
 
 def build_session(master: str | None = None, app_name: str = "meltline", **conf: str) -> SparkSession:
@@ -52,8 +53,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's own files (fitted models, folds, stream state), inside the checkpoint folder."""
-    base = checkpoint_dir(spark)
+    """A folder for a job's own files (fitted models, folds, submissions), which later applications find again.
+
+    It lies in the folder that ``spark.meltline.workDir`` names, else in the one that ``spark.checkpoint.dir``
+    names. Spark's own checkpoints go to a new folder below the latter for each application.
+    """
+    own = checkpoint_dir(spark)
+    base = spark.conf.get(WORK_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None) or own
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, name)

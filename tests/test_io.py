@@ -96,6 +96,12 @@ def test_prediction_csv_job_reads_back_sorted(spark, sf001):
     assert src.where(F.col("NPLV").isNull()).count() == 0
 
 
+def test_prediction_files_of_two_folders_stay_apart(spark, sf001, odd):
+    first, second = batch.prediction_csv_write(spark, sf001), batch.prediction_csv_write(spark, odd)
+    assert first.count() == PlantTables(spark, sf001).sample_submission.count()
+    assert second.count() == PlantTables(spark, odd).sample_submission.count()
+
+
 def test_append_after_reload_loads_again(spark, tmp_path):
     """Reload, append, reload, append: the second append must bring back the rows the reload removed."""
     one, two, wh = tmp_path / "b1", tmp_path / "b2", str(tmp_path / "wh")

@@ -136,18 +136,37 @@ def test_fold_ensemble_is_mean_of_fold_models(spark, sf001):
     assert any(math.isclose(g, sum(per_fold) / 5, rel_tol=1e-12) for g in got)
 
 
-def test_submission_file(spark, sf001):
+def test_submission_file(spark, sf001, tmp_path):
     import os
-    from meltline.session import work_dir
-    df = modeling.outcome_submission(spark, sf001, run_name="unit-run")
+    df = modeling.outcome_submission(spark, sf001, run_name="unit-run", folder=str(tmp_path))
     rows = df.collect()
     keys = [r["NPLV"] for r in rows]
     assert keys == sorted(keys) and all(math.isfinite(r["TST"]) and math.isfinite(r["C"]) for r in rows)
-    path = os.path.join(work_dir(spark, "submissions"), "unit-run.csv")
+    path = os.path.join(tmp_path, "unit-run.csv")
     lines = open(path, encoding="utf-8").read().splitlines()
     assert lines[0] == "NPLV,TST,C" and all(line.split(",")[0].isdigit() for line in lines[1:])
     with pytest.raises(ValueError):
         modeling.outcome_submission(spark, sf001, run_name="   ")
+    with pytest.raises(ValueError):
+        modeling.outcome_submission(spark, sf001)
+
+
+FOLDS_IN_NEW_PROCESS = """
+import sys
+from meltline.jobs import modeling
+from meltline.session import build_session, list_files, work_dir
+spark = build_session("local[4]", **{"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": sys.argv[2]})
+print(sorted(map(tuple, modeling.outcome_cross_validation(spark, sys.argv[1]).collect())))
+print(list_files(spark, work_dir(spark, "cv")))
+"""
+
+
+def test_second_process_reuses_finished_folds(sf001, tmp_path):
+    import subprocess
+    import sys
+    run = [sys.executable, "-c", FOLDS_IN_NEW_PROCESS, sf001, str(tmp_path)]
+    first, second = [subprocess.run(run, capture_output=True, text=True, check=True).stdout for _ in range(2)]
+    assert "fold=4" in first and first == second  # the same scores from the same files, none written anew
 
 
 def test_extended_matrix_and_model(spark, sf001):
