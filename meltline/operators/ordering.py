@@ -20,6 +20,16 @@ GROUP_N = "_group_n"  # total weight of the group
 _PID, _W, _TIE = "_pid", "_unit_weight", "_row_id"
 
 
+def join_groups(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``cols``, where NULL equals NULL as it does in ``groupBy``. They come first, and once."""
+    own = {c: f"_group_{c}" for c in cols}
+    on = F.lit(True)
+    for c, other in own.items():
+        on = on & F.col(c).eqNullSafe(F.col(other))
+    rest = [c for c in [*left.columns, *right.columns] if c not in own]
+    return left.join(right.withColumnsRenamed(own), on, how).select(*cols, *rest)
+
+
 def range_chunks(df: DataFrame, group_cols: Sequence[str], orders: Sequence[Column],
                  weight: str | None = None, num_partitions: int | None = None) -> DataFrame:
     """``df`` range-partitioned on (group, order, row id), with its partition id frozen in ``_pid``.
@@ -63,6 +73,6 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     local = Window.partitionBy(_PID, *group_cols).orderBy(*orders).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.withColumn("_local_end", F.sum(_W).over(local))
-    out = with_local.join(chunks, [_PID, *group_cols])
+    out = join_groups(with_local, chunks, [_PID, *group_cols])
     return out.withColumn(POS, F.col("_offset") + F.col("_local_end") - F.col(_W)).drop(
         "_offset", "_local_end", _PID, _W, _TIE)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meltline.operators.ordering import GROUP_N, POS, ordered_positions
+from meltline.operators.ordering import GROUP_N, POS, join_groups, ordered_positions
 from meltline.session import int_setting
 
 # Default bound on one group's distinct values for the one-pass percentile; ``spark.meltline.percentileBuffer``
@@ -71,7 +71,7 @@ def percentile_agg(df: DataFrame, group_cols: Sequence[str], value: str, probs:
     pct = _ranked(counts, group_cols, value, probs, names)
     if not other_aggs:
         return pct
-    return df.groupBy(*group_cols).agg(*other_aggs).join(pct, group_cols, "left")
+    return join_groups(df.groupBy(*group_cols).agg(*other_aggs), pct, group_cols, "left")
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],

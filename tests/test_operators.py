@@ -144,3 +144,12 @@ def test_row_count_follows_a_growing_table(spark, tmp_path):
     spark.range(5000).write.mode("append").parquet(path)
     assert counted_rows(spark.read.parquet(path)) == 5005
     assert max_rows_per_key(spark.read.parquet(path), "id") == 2
+
+
+def test_both_percentile_plans_agree_on_null_groups(spark):
+    from meltline.operators.quantiles import percentile_agg
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), (1, 5.0), (1, None), (2, None)], "k int, v double")
+    got = [sorted(percentile_agg(df, ["k"], "v", [0.5], ["p50"], [F.count("v").alias("n")], method=m).collect(), key=str)
+           for m in ("buffered", "ranked")]
+    assert got[0] == got[1]
+    assert {(r["k"], r["n"], r["p50"]) for r in got[0]} == {(None, 2, 2.0), (1, 1, 5.0), (2, 0, None)}
