@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meltline.config import KEY
-from meltline.plans import audit, explore
+from meltline.plans import audit, event_log, explore, process
 from meltline.plans import features as fe
 from meltline.plans import matrix as mx
 from meltline.plans.spine import both_spines, drop_unlabeled, exclude_heats
 from meltline.config import EXCLUDED_HEATS
+from meltline.session import materialize, work_dir
 from meltline.sources.tables import PlantTables
 
 
@@ -129,11 +133,22 @@ def extended_test_feature_matrix(spark: SparkSession, data_dir: str) -> DataFram
 
 def feature_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block, role and position of every matrix column, from declared types."""
-    roles = mx.column_roles(mx.feature_matrix(_t(spark, data_dir), "train").schema)
+    roles = mx.column_roles(mx.matrix_schema())
     schema = "column string, block string, role string, position int"
     return spark.createDataFrame([Row(r.column, r.block, r.role, r.position) for r in roles], schema)
 
 
+def feature_matrix_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 500 rows of the training matrix by heat number, to look at before a model is fitted."""
+    return mx.preview(mx.feature_matrix(_t(spark, data_dir), "train"))
+
+
+def feature_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the test heats' features look like the training heats'."""
+    t = _t(spark, data_dir)
+    return mx.feature_shift(materialize(mx.feature_matrix(t, "train")), materialize(mx.feature_matrix(t, "test")))
+
+
 def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of categorical values fitted on the training matrix, for values of either matrix."""
     t = _t(spark, data_dir)
@@ -141,6 +156,26 @@ def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.categorical_codes(train, mx.feature_matrix(t, "test"), mx.categorical_columns(train.schema))
 
 
+# The course of heats
+def heat_minute_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each heat's state per minute, from what was known by then."""
+    return process.heat_minute_states(_t(spark, data_dir))
+
+
+def blow_oxygen_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged oxygen of every blow beside the amount that its flow readings give."""
+    return process.blow_oxygen_check(_t(spark, data_dir))
+
+
+def clean_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean log and the quarantined rows to a new folder of the work folder; return the rows of both."""
+    folder = work_dir(spark, os.path.join("event-log", uuid.uuid4().hex))
+    clean, quarantine = event_log.write_event_log(
+        materialize(event_log.clean_event_log(_t(spark, data_dir))), folder)
+    return spark.read.parquet(clean).withColumn("problem", F.lit(None).cast("string")).unionByName(
+        spark.read.parquet(quarantine))
+
+
 # Breakdowns
 def gas_temperature_by_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per heat and operation label: gas temperature statistics during that operation."""
@@ -255,9 +290,6 @@ def sql_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the test spine as a prediction file of its own and read it back in file order."""
-    import os
-    import uuid
-    from meltline.session import work_dir
     from meltline.sources.sink import read_predictions_csv, write_predictions_csv
     path = os.path.join(work_dir(spark, "predictions"), f"sample_submission-{uuid.uuid4().hex}.csv")
     write_predictions_csv(_t(spark, data_dir).sample_submission, path)

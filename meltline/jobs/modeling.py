@@ -135,14 +135,24 @@ def outcome_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(F.col("fold").cast("int"), "heats", "hit_rate")
 
 
+def early_stopped_path(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Where the early-stopped model of a target is kept; ``OutcomeModel.load`` reads it."""
+    name = fingerprint(training(spark, data_dir).fp, DEFAULT_PARAMS.label())
+    return work_dir(spark, os.path.join("early-stopped", name, target))
+
+
 def early_stopped_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow trees per target until ten rounds bring no better holdout MAE (fold 0 held out)."""
+    """Grow trees per target until ten rounds bring no better holdout MAE (fold 0 held out).
+
+    The models, cut at their best round, are kept at ``early_stopped_path``.
+    """
     tr = training(spark, data_dir)
     m = tr.matrix.join(tr.folds, KEY)
     train, holdout = m.where(F.col("fold") != 0), m.where(F.col("fold") == 0)
     rows = []
     for t in TARGETS:
         res = early_stopped_fit(train, holdout, tr.features, tr.categorical, t, DEFAULT_PARAMS)
+        res.model.save(early_stopped_path(spark, data_dir, t))
         rows.append((t, res.rounds_grown, res.best_round, res.best_holdout_mae))
     return spark.createDataFrame(rows, "target string, rounds_grown int, best_round int, best_holdout_mae double")
 

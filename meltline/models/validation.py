@@ -113,6 +113,7 @@ class EarlyStop:
     best_round: int
     best_holdout_mae: float
     curve: list[float]
+    model: OutcomeModel
 
 
 def patience_stop(curve: list[float], patience: int) -> tuple[int, int] | None:
@@ -133,7 +134,7 @@ def early_stopped_fit(train: DataFrame, holdout: DataFrame, features: list[str],
 
     Trees are grown deterministically (no subsampling), so a model of n trees is a prefix of any longer one:
     the learning curve of a longer fit replays the round-by-round growth. The fit is extended by doubling
-    until the stop rule triggers or ``max_rounds`` is reached.
+    until the stop rule triggers or ``max_rounds`` is reached. The returned model ends with the best round.
     """
     prep = fit_preprocessing(train, features, categorical)
     tr = prep.transform(train.where(F.col(target).isNotNull()))
@@ -152,7 +153,9 @@ def early_stopped_fit(train: DataFrame, holdout: DataFrame, features: list[str],
         best_i = min(range(len(curve)), key=lambda i: (curve[i], i))
         stop = (len(curve), best_i + 1)
     grown, best = stop
-    return EarlyStop(target, grown, best, float(curve[best - 1]), curve[:grown])
+    cut = BoostParams(best, params.max_depth, params.step_size, params.min_instances_per_node, 1.0)
+    model = OutcomeModel(train.sparkSession, prep, {target: gbt(target, cut, bins).fit(tr)}, features)
+    return EarlyStop(target, grown, best, float(curve[best - 1]), curve[:grown], model)
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,6 +101,21 @@ def block_columns() -> dict[str, list[str]]:
     }
 
 
+def matrix_schema() -> T.StructType:
+    """Names and types of the feature matrix from the declared table schemas, without reading any table."""
+    static = {f.name: f.dataType for t in ("plavki", "chugun") for f in SCHEMAS[t].fields}
+    targets = {f.name: f.dataType for f in SCHEMAS["target_train"].fields}
+    columns = block_columns()
+    fields = [T.StructField(c, targets[c]) for c in (KEY, *TARGETS)]
+    fields += [T.StructField(c, static[c]) for c in columns["static"]]
+    for block in ("operations", "additions", "gas", "blow"):
+        for c in columns[block]:
+            counted = c.endswith("_cnt") if block == "additions" else block == "operations" and c != "sum_O2"
+            kind = T.StringType() if c in CATEGORICAL else T.LongType() if counted else T.DoubleType()
+            fields.append(T.StructField(c, kind))
+    return T.StructType(fields)
+
+
 def column_roles(matrix_schema: T.StructType) -> list[ColumnRole]:
     """Role of every matrix column but the key and targets, from the declared types (no data is read).
 
@@ -159,3 +174,41 @@ def categorical_codes(train: DataFrame, test: DataFrame, columns: list[str]) ->
         F.coalesce(F.col("code"), F.col("_k"), F.lit(0)).cast("int").alias("code"),
         F.coalesce(F.col("seen_in_train"), F.lit(False)).alias("seen_in_train"),
     )
+
+
+def feature_shift(train: DataFrame, test: DataFrame) -> DataFrame:
+    """One row per feature: how far the test matrix lies from the training matrix.
+
+    ``test_unseen`` counts test values outside the training range (numbers) or equal to no training value (text).
+    ``shift`` is the difference of the means in sample standard deviations of the training values; it and the means
+    are NULL for text. Each matrix is reduced to one row, so only a few numbers per feature reach the driver.
+    """
+    roles = sorted((r for r in column_roles(train.schema) if r.position is not None), key=lambda r: r.position)
+    text = [r.column for r in roles if r.role == "categorical"]
+    numbers = [r.column for r in roles if r.role != "categorical"]
+
+    def summary(matrix: DataFrame, *more: Column) -> Row:
+        return matrix.agg(*[F.count_if(F.col(r.column).isNull()).alias(f"nulls {r.column}") for r in roles],
+                          *[F.avg(c).alias(f"mean {c}") for c in numbers], *more).first()
+
+    old = summary(train, *[f(c).alias(f"{name} {c}") for c in numbers
+                           for name, f in (("low", F.min), ("high", F.max), ("spread", F.stddev_samp))])
+    new = summary(test, *[
+        (F.count(c) if old[f"low {c}"] is None else
+         F.count_if((F.col(c) < old[f"low {c}"]) | (F.col(c) > old[f"high {c}"]))).alias(f"unseen {c}") for c in numbers])
+    unseen = _stack_categoricals(test, text).where(F.col("value").isNotNull()).join(
+        _stack_categoricals(train, text).distinct(), ["column", "value"], "left_anti").groupBy("column").count()
+    unseen_text = {r["column"]: r["count"] for r in unseen.collect()}
+
+    rows = []
+    for r in roles:
+        c, means, shift = r.column, (None, None), None
+        if c in numbers:
+            means = old[f"mean {c}"], new[f"mean {c}"]
+            if None not in means and old[f"low {c}"] < old[f"high {c}"]:
+                shift = (means[1] - means[0]) / old[f"spread {c}"]
+        rows.append((c, r.role, old[f"nulls {c}"], new[f"nulls {c}"],
+                     new[f"unseen {c}"] if c in numbers else unseen_text.get(c, 0), *means, shift))
+    return train.sparkSession.createDataFrame(
+        rows, "feature string, role string, train_nulls long, test_nulls long, test_unseen long, "
+              "train_mean double, test_mean double, shift double")

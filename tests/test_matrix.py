@@ -2,7 +2,8 @@
 
 import pytest
 
-from meltline.plans.matrix import merge_blocks, preview
+from meltline.plans.matrix import feature_matrix, feature_shift, matrix_schema, merge_blocks, preview
+from meltline.sources.tables import PlantTables
 
 
 def test_merge_blocks_keeps_spine_rows_and_rejects_repeated_columns(spark):
@@ -18,3 +19,22 @@ def test_merge_blocks_keeps_spine_rows_and_rejects_repeated_columns(spark):
 def test_preview_is_repeatable(spark):
     df = spark.range(100).selectExpr("100 - id AS NPLV").repartition(7)
     assert [r["NPLV"] for r in preview(df, 5).collect()] == [1, 2, 3, 4, 5]
+
+
+def test_declared_schema_is_that_of_the_matrix(spark, sf001):
+    built = feature_matrix(PlantTables(spark, sf001), "train").schema
+    assert [(f.name, f.dataType) for f in matrix_schema()] == [(f.name, f.dataType) for f in built]
+
+
+def test_feature_shift_by_hand(spark):
+    schema = "NPLV long, sum_O2 double, torcr_count long, garnisazh_cnt long, first_sip string"
+    train = spark.createDataFrame([(1, 1.0, 2, None, "a"), (2, 3.0, 2, None, "b"), (3, None, 2, None, None)], schema)
+    test = spark.createDataFrame([(4, 4.0, 5, 1, "a "), (5, 2.0, None, 2, "b"), (5, 2.0, None, 2, "c")], schema)
+    rows = {r["feature"]: tuple(r)[1:] for r in feature_shift(train, test).collect()}
+    mean, spread = 8 / 3, 2 ** 0.5
+    assert rows == {
+        "sum_O2": ("float", 1, 0, 1, 2.0, mean, pytest.approx((mean - 2) / spread)),
+        "torcr_count": ("int", 0, 2, 1, 2.0, 5.0, None),
+        "garnisazh_cnt": ("int", 3, 0, 3, None, pytest.approx(5 / 3), None),
+        "first_sip": ("categorical", 1, 0, 2, None, None, None),
+    }

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meltline.jobs import batch, modeling
+from meltline.models.regressors import OutcomeModel
 from meltline.models.regressors import BoostParams, fit_outcome_model
 from meltline.models.validation import patience_stop
 
@@ -109,7 +110,12 @@ def test_patience_rule():
 def test_early_stopping_laws(spark, sf001):
     for r in modeling.early_stopped_boosting(spark, sf001).collect():
         assert 1 <= r["best_round"] <= r["rounds_grown"] == min(1000, r["best_round"] + 10)
-        assert r["best_holdout_mae"] >= 0
+        model = OutcomeModel.load(spark, modeling.early_stopped_path(spark, sf001, r["target"]))
+        assert model.models[r["target"]].getNumTrees == r["best_round"]
+        tr = modeling.training(spark, sf001)
+        held = tr.matrix.join(tr.folds, "NPLV").where("fold = 0")
+        mae = model.transform(held).selectExpr(f"avg(abs({r['target']} - {r['target']}_pred))").first()[0]
+        assert mae == pytest.approx(r["best_holdout_mae"])
 
 
 def test_search_chooses_lowest(spark, sf001):
