@@ -28,10 +28,12 @@ from meltline.operators.intervals import interval_pairs
 from meltline.operators.joins import keyed_join
 from meltline.plans import features as fe
 from meltline.schemas import SCHEMAS
+from meltline.session import path_exists
 from meltline.sources.tables import PlantTables
 
 BATCH = "batch_id"
 BUCKETS = 64
+FILES_PER_BATCH = 1_000  # new input files that one micro-batch takes at most
 
 
 @dataclass
@@ -53,7 +55,7 @@ class StreamPaths:
         return os.path.join(self.root, "rows")
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """A plant table arriving as Parquet files in ``source_dir``, read in file order."""
     return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
@@ -65,10 +67,12 @@ def _write_batch(results: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def latest_rows(spark: SparkSession, results: str, columns: list[str]) -> DataFrame:
-    """Per heat, the row written by the latest batch that updated it."""
-    df = spark.read.parquet(results)
-    latest = df.groupBy(KEY).agg(F.max_by(F.struct(*[c for c in columns if c != KEY]), F.col(BATCH)).alias("_r"))
+def latest_rows(spark: SparkSession, results: str, schema: T.StructType) -> DataFrame:
+    """Per heat, the row written by the latest batch that updated it; no rows before the first batch."""
+    if not path_exists(spark, results):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(results)
+    latest = df.groupBy(KEY).agg(F.max_by(F.struct(*[c for c in schema.names if c != KEY]), F.col(BATCH)).alias("_r"))
     return latest.select(KEY, "_r.*")
 
 
@@ -81,29 +85,31 @@ def run_aggregation_stream(kept: DataFrame, aggregate: Callable[[DataFrame], Dat
     query.awaitTermination()
 
 
-def streaming_gas_features(spark: SparkSession, gas_dir: str, tables: PlantTables, root: str) -> DataFrame:
+def streaming_gas_features(spark: SparkSession, gas_dir: str, tables: PlantTables, root: str,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     paths = StreamPaths(root)
-    kept = before_cutoff(read_stream(spark, gas_dir, "gas"), tables.plavki, "Time")
+    kept = before_cutoff(read_stream(spark, gas_dir, "gas", files_per_batch), tables.plavki, "Time")
     run_aggregation_stream(kept, lambda k: fe.gas_channel_features(tables, readings=k), paths)
-    cols = fe.gas_channel_features(tables, readings=tables.gas.limit(0)).columns
-    return latest_rows(spark, paths.results, cols)
+    schema = fe.gas_channel_features(tables, readings=tables.gas.limit(0)).schema
+    return latest_rows(spark, paths.results, schema)
 
 
-def streaming_operation_features(spark: SparkSession, chronom_dir: str, tables: PlantTables,
-                                 root: str) -> DataFrame:
+def streaming_operation_features(spark: SparkSession, chronom_dir: str, tables: PlantTables, root: str,
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     paths = StreamPaths(root)
-    kept = before_cutoff(read_stream(spark, chronom_dir, "chronom"), tables.plavki, "VR_KON")
+    kept = before_cutoff(read_stream(spark, chronom_dir, "chronom", files_per_batch), tables.plavki, "VR_KON")
     run_aggregation_stream(kept, lambda k: fe.operation_features(tables, operations=k, streaming=True), paths)
-    cols = fe.operation_features(tables, operations=tables.chronom.limit(0)).columns
-    return latest_rows(spark, paths.results, cols)
+    schema = fe.operation_features(tables, operations=tables.chronom.limit(0)).schema
+    return latest_rows(spark, paths.results, schema)
 
 
-def streaming_addition_features(spark: SparkSession, sip_dir: str, tables: PlantTables, root: str) -> DataFrame:
+def streaming_addition_features(spark: SparkSession, sip_dir: str, tables: PlantTables, root: str,
+                                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     paths = StreamPaths(root)
-    kept = before_cutoff(read_stream(spark, sip_dir, "sip"), tables.plavki, "DAT_OTD")
+    kept = before_cutoff(read_stream(spark, sip_dir, "sip", files_per_batch), tables.plavki, "DAT_OTD")
     run_aggregation_stream(kept, lambda k: fe.addition_features(tables, additions=k), paths)
-    cols = fe.addition_features(tables, additions=tables.sip.limit(0)).columns
-    return latest_rows(spark, paths.results, cols)
+    schema = fe.addition_features(tables, additions=tables.sip.limit(0)).schema
+    return latest_rows(spark, paths.results, schema)
 
 
 _EVENT = T.StructType([
@@ -122,12 +128,13 @@ def _bucket(col: str = KEY):
 
 
 def streaming_blow_temperature_features(spark: SparkSession, gas_dir: str, chronom_dir: str,
-                                        tables: PlantTables, root: str) -> DataFrame:
+                                        tables: PlantTables, root: str,
+                                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     paths = StreamPaths(root)
-    readings = before_cutoff(read_stream(spark, gas_dir, "gas"), tables.plavki, "Time").select(
+    readings = before_cutoff(read_stream(spark, gas_dir, "gas", files_per_batch), tables.plavki, "Time").select(
         F.lit("reading").alias("kind"), KEY, F.col("Time").alias("t1"),
         F.lit(None).cast("timestamp_ntz").alias("t2"), "T")
-    blow_rows = read_stream(spark, chronom_dir, "chronom").where(F.col("NOP") == F.lit(BLOW_LABEL)).select(
+    blow_rows = read_stream(spark, chronom_dir, "chronom", files_per_batch).where(F.col("NOP") == F.lit(BLOW_LABEL)).select(
         F.lit("blow").alias("kind"), KEY, F.col("VR_NACH").alias("t1"), F.col("VR_KON").alias("t2"),
         F.lit(None).cast("double").alias("T"))
     events = readings.unionByName(blow_rows)
@@ -156,4 +163,6 @@ def streaming_blow_temperature_features(spark: SparkSession, gas_dir: str, chron
     query = (events.writeStream.foreachBatch(recompute).option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_rows(spark, paths.results, [KEY, *fe.BLOW_T_COLUMNS])
+    schema = T.StructType([T.StructField(KEY, T.LongType()),
+                           *[T.StructField(c, T.DoubleType()) for c in fe.BLOW_T_COLUMNS]])
+    return latest_rows(spark, paths.results, schema)
