@@ -130,7 +130,7 @@ class Page:
             inside = {i for i, p in enumerate(self.paths) if p == wanted}
             found = [text for around, text in self.blocks if not inside.isdisjoint(around)]
             if found:
-                return "\n".join(found)
+                return "\n\n".join(found)
         return ""
 
 
@@ -169,7 +169,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row.
 
-    Blocks are trimmed, white space inside them is one space, and they are joined by line breaks in page order.
+    Blocks are trimmed, white space inside them is one space, and a blank line parts them, in page order.
     A null page has an empty text. Pages without a host vote together. Repeated rows each give a row.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), "://([^/?#]*)", 1))

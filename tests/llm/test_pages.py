@@ -10,7 +10,7 @@ PAGE = """<!DOCTYPE html><html><head><title>Head &amp; shoulders</title><style>p
 <p><b>First  <i>pa</i>ra&nbsp;graph<br>goes
  on.<p>Second &eacute;&#233; <a href=x>link</a></p><ul><li>One</li><li>Two</li></ul><form><input>Sign up</form>
 <div id="comments"><p>Reader says</p></div></%s><aside>Side</aside><footer>&copy; me</footer></body></html>"""
-TEXT = "Title <1>\nFirst para graph goes on.\nSecond éé link\nOne\nTwo"
+TEXT = "Title <1>\n\nFirst para graph goes on.\n\nSecond éé link\n\nOne\n\nTwo"
 
 
 def frame(spark, rows):
@@ -29,9 +29,9 @@ def test_main_text(spark):
     found = {r.page_id: r.text for r in got}
     assert len(got) == len(rows) and all(r.n_chars == len(r.text) for r in got)
     assert found[1] == TEXT
-    assert found[2] == found[3] == TEXT.split("\n", 1)[1]  # a header outside an article counts as the page's
+    assert found[2] == found[3] == TEXT.split("\n\n", 1)[1]  # a header outside an article counts as the page's
     assert (found[4], found[5], found[6], found[9]) == ("", "", "just text &", "")
-    assert found[7] == "\n".join(TEXT.split("\n")[:2]) and found[None] == "\n".join("x" * 20_000)
+    assert found[7] == "\n\n".join(TEXT.split("\n\n")[:2]) and found[None] == "\n\n".join("x" * 20_000)
 
 
 def test_host_votes_decide(spark):
