@@ -22,6 +22,8 @@ from meltline.llm.tables import read_corpus_table, row_key, stored
 
 # Wanted shares of tokens. The first domain is kept whole; the others are measured against it.
 TARGETS = {"plain": 0.92, "poor": 0.06, "toxic": 0.02}
+# A target is also what a rare domain may keep whole, so a mix for training leaves no room for toxic text.
+TRAINING_TARGETS = TARGETS | {"toxic": 0.0}
 SAMPLE_ROWS = 12_000  # labelled documents that the classifier learns from, at most
 HASHED_WORDS = 1 << 15
 STEPS = 20
@@ -150,14 +152,27 @@ def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                         label_domains(read_corpus_table(spark, data_dir, "labels")))
 
 
+def without_unwanted(rows: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """Leave out documents that more likely than not belong to domains with a target of zero.
+
+    The others count by their odds among the wanted domains alone. So clean text isn't thinned out to make up for the
+    small odds that each document has of being unwanted.
+    """
+    odds = [F.col("_mix_domains")[i] for i in range(len(targets))]
+    unwanted = sum((o for o, t in zip(odds, targets.values(), strict=True) if not t), F.lit(0.0))
+    wanted = [o / (1 - unwanted) for o, t in zip(odds, targets.values(), strict=True) if t]
+    return rows.where(unwanted <= 0.5).withColumn("_mix_domains", F.array(*wanted))
+
+
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw each document at its rate, at most once, so that clean text stays and other text is thinned out.
+    """Draw each document at its rate, at most once: clean text stays, poor text is thinned out, toxic text goes.
 
     The draw follows from the document's own hash, so a repeated run makes the same choice.
     """
-    model = fit_domains(docs, label_domains(read_corpus_table(spark, data_dir, "labels")), list(TARGETS))
-    members = stored(with_memberships(docs.select("doc_id", "text"), model, len(TARGETS)).select(
+    targets = TRAINING_TARGETS
+    model = fit_domains(docs, label_domains(read_corpus_table(spark, data_dir, "labels")), list(targets))
+    members = stored(without_unwanted(with_memberships(docs.select("doc_id", "text"), model, len(targets)), targets).select(
         "_mix_tokens", "_mix_domains"), "memberships")
-    rate = fit_rates(members, TARGETS, most=1.0)
+    rate = fit_rates(members, {name: t for name, t in targets.items() if t}, most=1.0)
     draw = F.pmod(row_key(), F.lit(1 << 30)) / float(1 << 30)
-    return with_memberships(docs, model, len(TARGETS)).where(draw < rate).select(*docs.columns)
+    return without_unwanted(with_memberships(docs, model, len(targets)), targets).where(draw < rate).select(*docs.columns)

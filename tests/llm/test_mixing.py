@@ -52,6 +52,16 @@ def test_documents_are_mixed(spark, tmp_path):
     assert after["plain"] > .95 * before["plain"] and after.get("toxic", 0) < .5 * before["toxic"]
 
 
+def test_few_toxic_documents_are_left_out(spark, tmp_path):
+    rng = random.Random(5)
+    docs = [(i, " ".join(rng.choices(["the", "of", "and", "word", "calm" if i % 100 else "awful"], k=40)),
+             "plain" if i % 100 else "toxic") for i in range(600)]
+    spark.createDataFrame([(i, 1, int(d == "toxic")) for i, _, d in docs], "doc_id long, quality int, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    kept = mixing.mix_documents(spark, spark.createDataFrame(docs, "doc_id long, text string, domain string"), str(tmp_path))
+    assert dict(kept.groupBy("domain").count().collect()) == {"plain": 594}
+
+
 def test_without_labels_or_rows(spark):
     docs, labels = corpus(spark, 5)
     none = mixing.label_domains(labels.limit(0))
