@@ -30,7 +30,7 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""",
                      re.DOTALL)
-_NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -71,6 +71,8 @@ class Page:
                 continue
             tag, closing = found[2].lower(), bool(found[1])
             if tag in RAW and not closing:
+                if tag == "svg" and found[3].endswith("/"):
+                    continue  # closed already; other elements here stay open in spite of a slash
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(source, at)
                 at = end.end() if end else at if tag == "head" else n
                 continue
@@ -88,7 +90,9 @@ class Page:
 
     def _enter(self, tag: str, attributes: str) -> None:
         top = self._stack[-1]
-        named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(attributes)}
+        named: dict[str, str] = {}
+        for m in _ATTRIBUTE.finditer(attributes):
+            named.setdefault(m[1].lower(), (m[2] or m[3] or m[4] or "").lower())
         words = set(_WORD.findall(" ".join(named.get(k, "") for k in ("class", "id", "role"))))
         aside = tag in ASIDE or "hidden" in named or tag not in ("body", "main", "article") and bool(words & ASIDE_WORDS)
         if tag == "header" and any(e.tag in ("article", "main") for e in self._stack):

@@ -34,6 +34,17 @@ def test_main_text(spark):
     assert found[7] == "\n\n".join(TEXT.split("\n\n")[:2]) and found[None] == "\n\n".join("x" * 20_000)
 
 
+def main_text(source):
+    page = html_text.Page(source)
+    return page.extract(page.best()[0])
+
+
+def test_only_real_hidden_attributes_and_open_svgs_hide_text():
+    assert main_text('<body style="overflow: hidden"><div title="a hidden b" data-x=\'id="menu" hidden\'><p>Text</div>') == "Text"
+    assert main_text('<body><p>Text</p><div class="a"hidden>no</div><div HIDDEN="">no</div>') == "Text"
+    assert main_text('<p>One <svg class="i" /> two</p><p>Three <svg><text>no</text></svg>four') == "One two\n\nThree four"
+
+
 def test_host_votes_decide(spark):
     """A page whose own best container differs follows the path that the host's other pages chose."""
     usual = "<body><div class=text><p>%s</p></div><div class=other><p>%s</p></div></body>"
