@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from meltline.llm.tables import id_and_text, read_corpus_table, text_slices
 
-GRAM = 16
-WINDOW = 40
+# Together they find every shared passage of 10 characters, which is half of a text of 20.
+GRAM = 6
+WINDOW = 5
 
 _POS_BITS = 28
 _POS_MASK = (1 << _POS_BITS) - 1

@@ -42,6 +42,13 @@ def test_shared_passage_is_always_found():
         assert fp.likeness(fp.kept_hashes(fp.winnow(a)), fp.kept_hashes(fp.winnow(b))) > 0
 
 
+def test_short_texts_resemble_their_edited_copies(spark):
+    rng = random.Random(7)
+    rows = [(n, "".join(rng.choices("abcdefghijklmnop ", k=n))) for n in range(20, 111)]
+    got = fp.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows) and min(r.near_edited for r in got) > 0
+
+
 def expected(rows):
     """Edited text and next text by a loop over the sorted rows."""
     order = sorted((i, t or "") for i, t in rows if i is not None)
