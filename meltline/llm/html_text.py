@@ -27,6 +27,19 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
  comment comments disqus reply replies share sharing social related newsletter subscribe login signup""".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
  ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Their ids are mostly made from their own text, and "header" says what they are.
+TITLES = frozenset("h1 h2 h3 h4 h5 h6 caption thead tr th dt".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# End tags may be missing. A new element of these kinds ends an open one of its group, but none outside the list or table.
+_LISTS, _TABLE = frozenset("ul ol menu dir table".split()), frozenset(["table"])
+_GROUPS = {tag: (frozenset(group.split()), within) for group, within in (
+    ("li", _LISTS), ("dt dd", frozenset(["dl", "table"])), ("td th", _TABLE), ("tr", _TABLE), ("thead tbody tfoot", _TABLE))
+    for tag in group.split()}
+_PARAGRAPH = frozenset(["p"])
+_ENDS_PARAGRAPH = HEADINGS | frozenset("""address article aside blockquote center dd details dialog dir div dl dt fieldset
+ figcaption figure footer form header hgroup hr li main menu nav ol p pre search section summary table ul""".split())
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""",
                      re.DOTALL)
@@ -35,12 +48,12 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class _Open:
-    """An open element that matters: a container, or one whose text is left out."""
+    """An open element; ``marked`` if it is left out itself, ``aside`` if it or one around it is."""
 
-    __slots__ = ("tag", "path", "number", "aside")
+    __slots__ = ("tag", "path", "number", "marked", "aside", "title")
 
-    def __init__(self, tag: str, path: str, number: int, aside: bool):
-        self.tag, self.path, self.number, self.aside = tag, path, number, aside
+    def __init__(self, tag: str, path: str, number: int, marked: bool, aside: bool, title: bool):
+        self.tag, self.path, self.number, self.marked, self.aside, self.title = tag, path, number, marked, aside, title
 
 
 class Page:
@@ -51,8 +64,11 @@ class Page:
         self.blocks: list[tuple[list[int], str]] = []
         self.text: dict[int, int] = defaultdict(int)
         self.noise: dict[int, int] = defaultdict(int)
-        self._stack = [_Open("", "", 0, False)]
+        self._stack = [_Open("", "", 0, False, False, False)]
+        self._open: dict[str, int] = defaultdict(int)  # open elements by tag
+        self._around = [0]  # open containers
         self._pieces: list[str] = []
+        self._left_out: list[str] = []
         self._links = 0
         self._parse(source)
 
@@ -62,8 +78,11 @@ class Page:
             found = _MARKUP.search(source, at)
             piece = source[at:found.start() if found else n]
             if piece:
-                self._pieces.append(piece)
-                self._links += len(piece) if in_link else 0
+                if self._stack[-1].aside:
+                    self._left_out.append(piece)
+                else:
+                    self._pieces.append(piece)
+                    self._links += len(piece) if in_link else 0
             if not found:
                 break
             at = found.end()
@@ -76,50 +95,97 @@ class Page:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(source, at)
                 at = end.end() if end else at if tag == "head" else n
                 continue
-            if tag in INLINE:
-                if tag == "br":
-                    self._pieces.append(" ")
-                elif tag == "a":
-                    in_link = not closing
-                continue
-            self._end_block()
-            in_link = False
-            if tag in CONTAINERS or tag in ASIDE:
-                (self._close if closing else self._enter)(tag, found[3])
+            if tag not in INLINE:
+                self._end_block()
+                in_link = False
+            elif tag == "br" and not self._stack[-1].aside:
+                self._pieces.append(" ")
+            elif tag == "a":
+                in_link = not closing
+            if closing:
+                self._close(tag)
+            else:
+                self._enter(tag, found[3])
         self._end_block()
 
     def _enter(self, tag: str, attributes: str) -> None:
+        if tag in _GROUPS:
+            self._end(*_GROUPS[tag])
+        if tag in _ENDS_PARAGRAPH:
+            self._end(_PARAGRAPH)
+        elif tag == "a":
+            self._close(tag)
+        if tag in VOID:
+            return
         top = self._stack[-1]
         named: dict[str, str] = {}
-        for m in _ATTRIBUTE.finditer(attributes):
-            named.setdefault(m[1].lower(), (m[2] or m[3] or m[4] or "").lower())
-        words = set(_WORD.findall(" ".join(named.get(k, "") for k in ("class", "id", "role"))))
-        aside = tag in ASIDE or "hidden" in named or tag not in ("body", "main", "article") and bool(words & ASIDE_WORDS)
-        if tag == "header" and any(e.tag in ("article", "main") for e in self._stack):
-            aside = bool(words & (ASIDE_WORDS - {"header"}))  # an article's own heading
-        label = ".".join([tag, *re.sub(r"\d+", "#", named.get("class", "")).split()[:1]])
-        path = f"{top.path}/{label}"
+        if attributes:
+            for m in _ATTRIBUTE.finditer(attributes):
+                named.setdefault(m[1].lower(), (m[2] or m[3] or m[4] or "").lower())
+        title = tag in TITLES or top.title and tag in INLINE
+        marked = "hidden" in named or self._named_aside(tag, named, title)
+        path, number = top.path, -1
+        if tag in CONTAINERS or tag in ASIDE:
+            path += "/" + ".".join([tag, *re.sub(r"\d+", "#", named.get("class", "")).split()[:1]])
         if tag in CONTAINERS:
+            number = len(self.paths)
             self.paths.append(path)
-        self._stack.append(_Open(tag, path, len(self.paths) - 1 if tag in CONTAINERS else -1, top.aside or aside))
+            self._around.append(number)
+        self._stack.append(_Open(tag, path, number, marked, top.aside or marked, title))
+        self._open[tag] += 1
+
+    def _named_aside(self, tag: str, named: dict[str, str], title: bool) -> bool:
+        """Whether an element's tag, class, id or role tells that it doesn't belong to the main text."""
+        own_header = tag == "header" and (self._open["article"] or self._open["main"])  # an article's own heading
+        if tag in ASIDE and not own_header:
+            return True
+        if not named or tag in ("html", "body", "main", "article"):
+            return False
+        if self._open["pre"] or self._open["code"]:
+            return False  # classes name parts of the syntax there, such as comments
+        words = set(_WORD.findall(" ".join(named.get(k, "") for k in (("class", "role") if title else ("class", "id", "role")))))
+        return not words.isdisjoint(ASIDE_WORDS - {"header"} if own_header or title else ASIDE_WORDS)
 
-    def _close(self, tag: str, _attributes: str) -> None:
+    def _close(self, tag: str) -> None:
+        if tag not in INLINE:
+            self._end(HEADINGS if tag in HEADINGS else frozenset([tag]), _GROUPS[tag][1] if tag in _GROUPS else frozenset())
+        elif self._open[tag]:
+            # Only the element itself ends. Blocks that were opened in it stay open.
+            i = next(i for i in range(len(self._stack) - 1, 0, -1) if self._stack[i].tag == tag)
+            marked = self._stack.pop(i).marked
+            self._open[tag] -= 1
+            for j in range(i, len(self._stack)) if marked else ():
+                self._stack[j].aside = self._stack[j - 1].aside or self._stack[j].marked
+
+    def _end(self, tags: frozenset[str], within: frozenset[str] = frozenset()) -> None:
+        """End the innermost open element with one of the tags and all in it, unless one of ``within`` lies between."""
+        if not any(self._open[t] for t in tags):
+            return
         for i in range(len(self._stack) - 1, 0, -1):
-            if self._stack[i].tag == tag:
+            if self._stack[i].tag in tags:
+                for e in self._stack[i:]:
+                    self._open[e.tag] -= 1
+                    if e.number >= 0:
+                        self._around.pop()
                 del self._stack[i:]
                 return
+            if self._stack[i].tag in within:
+                return
 
     def _end_block(self) -> None:
+        if self._left_out:
+            left_out = len(" ".join(html.unescape("".join(self._left_out)).split()))
+            self._left_out = []
+            for number in self._around if left_out else ():
+                self.noise[number] += left_out
         text = " ".join(html.unescape("".join(self._pieces)).split()) if self._pieces else ""
         links, self._pieces, self._links = min(self._links, len(text)), [], 0
         if not text:
             return
-        around, aside = [e.number for e in self._stack if e.number >= 0], self._stack[-1].aside
-        for number in around:
-            self.text[number] += 0 if aside else len(text) - links
-            self.noise[number] += len(text) if aside else links
-        if not aside:
-            self.blocks.append((around, text))
+        for number in self._around:
+            self.text[number] += len(text) - links
+            self.noise[number] += links
+        self.blocks.append((self._around.copy(), text))
 
     def best(self) -> tuple[str, float]:
         """Path and score of the container with the most text and the least else, the innermost on ties."""

@@ -45,6 +45,20 @@ def test_only_real_hidden_attributes_and_open_svgs_hide_text():
     assert main_text('<p>One <svg class="i" /> two</p><p>Three <svg><text>no</text></svg>four') == "One two\n\nThree four"
 
 
+@pytest.mark.parametrize("source", [
+    '<ul class="menu"><li>no<ul><li>no</ul><li>no</ul>', '<ol class="comments"><li><p>no</p></li></ol>', '<p class="ad">no',
+    '<table id="sidebar"><tr><td>no</table>', '<p>', '<ul role="navigation"><li>no</ul>', '<p hidden>no', '<h2 class="ad">no</h3>',
+    '<span class="ad">no</span>', '<span hidden>no<div>no</span></div>', '<a class="share">no<a href="x"></a>',
+])
+def test_marked_elements_are_left_out(source):
+    assert main_text(f"<html class='no-menu'><body><article><p>Before</p>{source}<p>After</article>") == "Before\n\nAfter"
+
+
+def test_names_that_mark_nothing():
+    assert main_text('<h2 id="related-work">Work <i id="menu">of</i> others</h2><table><tr class="header"><th>Year</table>'
+                     '<pre>x <span class="comment"># why</span></pre>') == "Work of others\n\nYear\n\nx # why"
+
+
 def test_host_votes_decide(spark):
     """A page whose own best container differs follows the path that the host's other pages chose."""
     usual = "<body><div class=text><p>%s</p></div><div class=other><p>%s</p></div></body>"
