@@ -38,7 +38,6 @@ NAME_WEIGHTS = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "
                 "key": 0.5, "private": 0.4, "signature": 0.5, "salt": 0.5, "bearer": 0.7, "pass": 0.7}
 PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your|dummy|xxxx|\*{3}|\$\{|<|%s|^(?:none|null|true|false|todo)$")
 THRESHOLD = 1.0
-_CONSTANTS = 10_000  # names remembered at a time; the oldest is forgotten first
 
 
 def name_weight(name: str) -> float:
@@ -65,10 +64,7 @@ def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
         value, start, end = m[group], m.start(group), m.end(group)
         if group == 4 and _NAME.fullmatch(value) and value in constants:
             value, start, end = constants[value]
-        constants.pop(m[1], None)
         constants[m[1]] = value, start, end
-        if len(constants) > _CONSTANTS:
-            del constants[next(iter(constants))]
         yield m[1], value, start, end
 
 

@@ -37,6 +37,11 @@ def test_assignments_are_read():
     assert literals("passphrase: changeme-now\nauth = ${AUTH_VALUE_1}\npwd = 'two words here'") == []
 
 
+def test_constants_are_remembered_through_long_texts():
+    between = "".join(f"n{i} = {i}\n" for i in range(30_000))
+    assert literals(f"k = 'Zq8#vLw2!pTn'\n{between}conn.rootPassword = k") == ["Zq8#vLw2!pTn"]
+
+
 def test_rows(spark):
     key = "AKIA" + "A1B2C3D4E5F6G7H8"
     rows = [(1, f"é {key} x"), (2, None), (3, ""), (3, ""), (None, "plain text. " * 30_000 + "token: abcdefghijkl")]
