@@ -9,6 +9,7 @@ restarted cross-validation reuses finished folds.
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 import os
 from dataclasses import dataclass
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meltline import config
-from meltline.config import KEY, TARGETS
+from meltline.config import KEY, N_FOLDS, TARGETS
 from meltline.functions import labels, time
-from meltline.models import evaluation, regressors
+from meltline.models import boosting, evaluation, regressors, search
+from meltline.models.boosting import FittedTrees, Matrix, Settings
 from meltline.models.evaluation import assign_folds, hit_rate_by
 from meltline.models.regressors import BoostParams, OutcomeModel, fit_outcome_model
-from meltline.models.validation import (data_fingerprint, early_stopped_fit, fingerprint, forward_selection,
-                                        run_folds, tune)
+from meltline.models.search import Choice, Fit
+from meltline.models.validation import data_fingerprint, fingerprint, forward_selection, run_folds
 from meltline.operators import cutoff, intervals, joins, ordering, quantiles
 from meltline.plans import features, spine
 from meltline.plans import matrix as mx
@@ -38,7 +40,7 @@ DEFAULT_PARAMS = BoostParams()
 
 # Features, excluded heats, folds, seed and learners are set in these modules.
 MODEL_CODE = (config, labels, time, cutoff, intervals, joins, ordering, quantiles, features, spine, mx, evaluation,
-              regressors)
+              regressors, boosting, search)
 
 
 @dataclass
@@ -136,37 +138,96 @@ def outcome_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopped_path(spark: SparkSession, data_dir: str, target: str) -> str:
-    """Where the early-stopped model of a target is kept; ``OutcomeModel.load`` reads it."""
-    name = fingerprint(training(spark, data_dir).fp, DEFAULT_PARAMS.label())
-    return work_dir(spark, os.path.join("early-stopped", name, target))
+    """Where the early-stopped model of a target is kept; ``FittedTrees.load`` reads it."""
+    return work_dir(spark, os.path.join("early-stopped", training(spark, data_dir).fp, target))
 
 
-def early_stopped_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow trees per target until ten rounds bring no better holdout MAE (fold 0 held out).
+def binned_matrix(tr: Training, left_out: list[frozenset[int]]) -> Matrix:
+    """The training matrix ready for boosting; encoding k is learned without the folds ``left_out[k]``."""
+    return Matrix(tr.matrix.join(tr.folds, KEY), tr.features, tr.categorical, left_out)
+
+
+def early_stopped_boosting(spark: SparkSession, data_dir: str, patience: int = 10) -> DataFrame:
+    """Grow trees per target until ten rounds bring no better holdout MAE (fold 0 held out), 1,000 at most.
 
     The models, cut at their best round, are kept at ``early_stopped_path``.
     """
-    tr = training(spark, data_dir)
-    m = tr.matrix.join(tr.folds, KEY)
-    train, holdout = m.where(F.col("fold") != 0), m.where(F.col("fold") == 0)
-    rows = []
-    for t in TARGETS:
-        res = early_stopped_fit(train, holdout, tr.features, tr.categorical, t, DEFAULT_PARAMS)
-        res.model.save(early_stopped_path(spark, data_dir, t))
-        rows.append((t, res.rounds_grown, res.best_round, res.best_holdout_mae))
+    tr, holdout = training(spark, data_dir), frozenset([0])
+    matrix = binned_matrix(tr, [holdout])
+    members = [matrix.member(t, 0, holdout, 0, Settings(top=len(tr.features))) for t in range(len(TARGETS))]
+    best, rows = search.grow_until_no_better(matrix, members, patience), []
+    for member in members:
+        rounds, target = best[member.target], TARGETS[member.target]
+        fitted = FittedTrees.of(member, matrix)
+        fitted._replace(trees=fitted.trees[:rounds]).save(spark, early_stopped_path(spark, data_dir, target))
+        rows.append((target, len(member.trees), rounds, float(member.absolute[rounds])))
     return spark.createDataFrame(rows, "target string, rounds_grown int, best_round int, best_holdout_mae double")
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, budget_s: float = 600.0) -> DataFrame:
-    """Cross-validated MSE of candidate learner settings per target within a time budget; marks the best."""
+def hyperparameter_search(spark: SparkSession, data_dir: str, tries: int = 12, budget_s: float = 600.0) -> DataFrame:
+    """Cross-validated MSE of up to ``tries`` drawn settings per target, within a time budget; marks the best.
+
+    Settings that fall behind stop growing early and keep the error they had.
+    """
+    matrix = binned_matrix(training(spark, data_dir), [frozenset([f]) for f in range(N_FOLDS)])
+    trials = search.cross_validated_trials(matrix, N_FOLDS, tries, budget_s)
+    best = {t: min((x for x in trials if x.target == t), key=lambda x: x.cv_mse) for t in TARGETS}
+    return spark.createDataFrame([(*x, best[x.target] is x) for x in trials],
+                                 "target string, candidate string, cv_mse double, chosen boolean")
+
+
+TUNED = ("target string, fit string, settings string, features array<string>, train_rows long, scored_rows long, "
+         "mse double, mean_mse double")
+
+
+def tuned_fits(spark: SparkSession, tr: Training, run_dir: str, tries: int, budget_s: float) -> DataFrame:
+    """Search, train and score six fits per target, and keep each finished one in ``run_dir``.
+
+    Fits '0' to '4' never see that fold and are scored on it; 'all' trains on every row. Choices are kept too once the
+    search is over, so a run that was stopped goes on from there.
+    """
+    names = {Fit(t, f, f if f < N_FOLDS else None, (f + 1) % N_FOLDS): f"{TARGETS[t]}-{f if f < N_FOLDS else 'all'}"
+             for t in range(len(TARGETS)) for f in range(N_FOLDS + 1)}
+    paths = {fit: os.path.join(run_dir, name) for fit, name in names.items()}
+    missing = [fit for fit, path in paths.items() if not path_exists(spark, os.path.join(path, "result", "_SUCCESS"))]
+    if missing:
+        matrix = binned_matrix(tr, [frozenset([f]) for f in range(N_FOLDS)] + [frozenset()])
+        kept = os.path.join(run_dir, "choices")
+        if path_exists(spark, os.path.join(kept, "_SUCCESS")):
+            choices = {Fit(*fit): Choice(Settings(*settings), rounds, ranked) for fit, settings, rounds, ranked in json.loads(
+                spark.read.text(kept).first()[0])}
+        else:
+            choices = search.search_fits(matrix, list(names), tries, budget_s)
+            text = json.dumps([(fit, *choice) for fit, choice in choices.items()])
+            spark.createDataFrame([(text,)], "choices string").coalesce(1).write.mode("overwrite").text(kept)
+        for fit, member in search.train_chosen(matrix, {fit: choices[fit] for fit in missing}).items():
+            FittedTrees.of(member, matrix).save(spark, os.path.join(paths[fit], "model"))
+            scored = fit.unseen is not None
+            row = (TARGETS[fit.target], names[fit].split("-")[1], choices[fit].settings.label(choices[fit].rounds),
+                   sorted(tr.features[f] for f in choices[fit].ranked), matrix.rows_in(fit.left_out()),
+                   matrix.sums[fit.unseen]["n"] if scored else 0, float(member.squared[-1]) if scored else None,
+                   float(member.squared[0]) if scored else None)
+            spark.createDataFrame([row], TUNED).coalesce(1).write.mode("overwrite").parquet(os.path.join(paths[fit], "result"))
+    return spark.read.schema(TUNED).parquet(*[os.path.join(path, "result") for path in paths.values()])
+
+
+def tuned_outcome_models(spark: SparkSession, data_dir: str, folder: str | None = None, tries: int = 6,
+                         budget_s: float = 600.0) -> DataFrame:
+    """Tune, select features for and fit both final models, score that procedure, and predict the test heats.
+
+    One row per target and fit, see ``tuned_fits``. The predictions of the models trained on all rows go to
+    ``<folder>/tuned.csv``, by default in the work folder; the path is logged.
+    """
     tr = training(spark, data_dir)
-    trials = tune(tr.matrix.join(tr.folds, KEY), tr.features, tr.categorical, TARGETS, budget_s=budget_s)
-    best = {}
-    for tl in trials:
-        if tl.target not in best or tl.cv_mse < best[tl.target].cv_mse:
-            best[tl.target] = tl
-    rows = [(tl.target, tl.candidate, float(tl.cv_mse), best[tl.target] is tl) for tl in trials]
-    return spark.createDataFrame(rows, "target string, candidate string, cv_mse double, chosen boolean")
+    run_dir = work_dir(spark, os.path.join("tuned", fingerprint(tr.fp, str(tries), str(budget_s))))
+    scores = tuned_fits(spark, tr, run_dir, tries, budget_s)
+    rows = mx.feature_matrix(tr.tables, "test")
+    for t in TARGETS:
+        rows = FittedTrees.load(spark, os.path.join(run_dir, f"{t}-all", "model")).predict(rows)
+    path = write_predictions_csv(rows.select(KEY, *[F.col(f"{t}_pred").alias(t) for t in TARGETS]),
+                                 os.path.join(folder or run_dir, "tuned.csv"))
+    log.info("predictions written to %s", path)
+    return scores
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Cross-validation, out-of-fold prediction, early stopping, tuning and feature selection.
+"""Cross-validation, out-of-fold prediction and feature selection.
 
 The training matrix is materialised once and reused by every fold and target. Each fold's fit runs as
 ordinary distributed Spark ML jobs; independent folds are submitted from a small thread pool so the cluster
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -102,115 +101,6 @@ def run_folds(matrix: DataFrame, folds: DataFrame, features: list[str], categori
     return FoldRun(run_dir, sorted(done))
 
 
-# ---------------------------------------------------------------------------------------------------------
-# Early stopping
-
-
-@dataclass
-class EarlyStop:
-    target: str
-    rounds_grown: int
-    best_round: int
-    best_holdout_mae: float
-    curve: list[float]
-    model: OutcomeModel
-
-
-def patience_stop(curve: list[float], patience: int) -> tuple[int, int] | None:
-    """(rounds grown, best round) replaying the curve round by round, or None if it never stops."""
-    best, best_i = float("inf"), -1
-    for i, err in enumerate(curve):
-        if err < best:
-            best, best_i = err, i
-        elif i - best_i >= patience:
-            return i + 1, best_i + 1
-    return None
-
-
-def early_stopped_fit(train: DataFrame, holdout: DataFrame, features: list[str], categorical: list[str],
-                      target: str, params: BoostParams = BoostParams(), max_rounds: int = 1000,
-                      patience: int = 10, first_chunk: int = 40) -> EarlyStop:
-    """Grow trees until ``patience`` rounds bring no holdout MAE below the best so far.
-
-    Trees are grown deterministically (no subsampling), so a model of n trees is a prefix of any longer one:
-    the learning curve of a longer fit replays the round-by-round growth. The fit is extended by doubling
-    until the stop rule triggers or ``max_rounds`` is reached. The returned model ends with the best round.
-    """
-    prep = fit_preprocessing(train, features, categorical)
-    tr = prep.transform(train.where(F.col(target).isNotNull()))
-    ho = prep.transform(holdout.where(F.col(target).isNotNull()))
-    bins = max_categories(prep)
-    rounds = min(first_chunk, max_rounds)
-    while True:
-        p = BoostParams(rounds, params.max_depth, params.step_size, params.min_instances_per_node, 1.0)
-        model = gbt(target, p, bins).fit(tr)
-        curve = list(model.evaluateEachIteration(ho, "absolute"))
-        stop = patience_stop(curve, patience)
-        if stop is not None or rounds >= max_rounds:
-            break
-        rounds = min(rounds * 2, max_rounds)
-    if stop is None:
-        best_i = min(range(len(curve)), key=lambda i: (curve[i], i))
-        stop = (len(curve), best_i + 1)
-    grown, best = stop
-    cut = BoostParams(best, params.max_depth, params.step_size, params.min_instances_per_node, 1.0)
-    model = OutcomeModel(train.sparkSession, prep, {target: gbt(target, cut, bins).fit(tr)}, features)
-    return EarlyStop(target, grown, best, float(curve[best - 1]), curve[:grown], model)
-
-
-# ---------------------------------------------------------------------------------------------------------
-# Tuning
-
-
-DEFAULT_CANDIDATES = (
-    BoostParams(max_iter=10, max_depth=2, step_size=0.3),
-    BoostParams(max_iter=20, max_depth=3, step_size=0.1),
-    BoostParams(max_iter=20, max_depth=4, step_size=0.2, min_instances_per_node=2),
-)
-
-
-@dataclass
-class Trial:
-    target: str
-    candidate: str
-    cv_mse: float
-    order: int
-
-
-def tune(matrix_with_folds: DataFrame, features: list[str], categorical: list[str],
-         targets: tuple[str, ...] = TARGETS, candidates=DEFAULT_CANDIDATES, budget_s: float = 600.0,
-         k: int = N_FOLDS) -> list[Trial]:
-    """Cross-validated mean squared error of each candidate per target within a time budget.
-
-    Fold preprocessing is fitted once per fold on that fold's training rows and shared by all candidates and
-    targets. No new candidate starts once ``budget_s`` has passed for a target; the first always runs.
-    """
-    preps = {}
-    for f in range(k):
-        train = matrix_with_folds.where(F.col("fold") != f)
-        preps[f] = fit_preprocessing(train, features, categorical)
-    evaluators = {t: RegressionEvaluator(labelCol=t, predictionCol=f"{t}_pred", metricName="mse")
-                  for t in targets}
-    trials: list[Trial] = []
-    for t in targets:
-        start = time.monotonic()
-        for i, cand in enumerate(candidates):
-            if i > 0 and time.monotonic() - start > budget_s:
-                break
-
-            def fold_mse(f: int, cand=cand, t=t) -> float:
-                prep = preps[f]
-                tr = prep.transform(matrix_with_folds.where((F.col("fold") != f) & F.col(t).isNotNull()))
-                ho = prep.transform(matrix_with_folds.where((F.col("fold") == f) & F.col(t).isNotNull()))
-                model = gbt(t, cand, max_categories(prep)).fit(tr)
-                return evaluators[t].evaluate(model.transform(ho))
-
-            with ThreadPoolExecutor(max_workers=min(FOLD_THREADS, k)) as pool:
-                errs = list(pool.map(fold_mse, range(k)))
-            trials.append(Trial(t, cand.label(), sum(errs) / len(errs), i))
-    return trials
-
-
 # ---------------------------------------------------------------------------------------------------------
 # Feature selection
 

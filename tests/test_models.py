@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meltline.jobs import batch, modeling
-from meltline.models.regressors import BoostParams, OutcomeModel, fit_outcome_model
-from meltline.models.validation import patience_stop
+from meltline.models.regressors import BoostParams, fit_outcome_model
+from meltline.models.boosting import FittedTrees, Settings
+from meltline.models import search
+from meltline.session import list_files, work_dir
 
 
 def test_folds_are_balanced_and_cover_every_heat(spark, sf001):
@@ -100,20 +102,14 @@ def test_out_of_fold_and_cross_validation(spark, sf001):
         assert math.isclose(r["hit_rate"] * 2 * r["heats"], round(r["hit_rate"] * 2 * r["heats"]), abs_tol=1e-9)
 
 
-def test_patience_rule():
-    assert patience_stop([5, 4, 3] + [3] * 10, 10) == (13, 3)
-    assert patience_stop([5, 4, 3], 10) is None
-    assert patience_stop([1] + [2] * 10, 10) == (11, 1)
-
-
 def test_early_stopping_laws(spark, sf001):
     for r in modeling.early_stopped_boosting(spark, sf001).collect():
         assert 1 <= r["best_round"] <= r["rounds_grown"] == min(1000, r["best_round"] + 10)
-        model = OutcomeModel.load(spark, modeling.early_stopped_path(spark, sf001, r["target"]))
-        assert model.models[r["target"]].getNumTrees == r["best_round"]
+        model = FittedTrees.load(spark, modeling.early_stopped_path(spark, sf001, r["target"]))
+        assert len(model.trees) == r["best_round"]
         tr = modeling.training(spark, sf001)
         held = tr.matrix.join(tr.folds, "NPLV").where("fold = 0")
-        mae = model.transform(held).selectExpr(f"avg(abs({r['target']} - {r['target']}_pred))").first()[0]
+        mae = model.predict(held).selectExpr(f"avg(abs({r['target']} - {r['target']}_pred))").first()[0]
         assert mae == pytest.approx(r["best_holdout_mae"])
 
 
@@ -125,6 +121,92 @@ def test_search_chooses_lowest(spark, sf001):
         assert len(chosen) == 1 and chosen[0]["cv_mse"] == min(r["cv_mse"] for r in mine)
 
 
+def test_larger_search_tries_the_same_settings_and_more():
+    few, many = search.drawn_settings(5, 84), search.drawn_settings(40, 84)
+    assert many[:5] == few and len(set(many)) == 40
+
+
+def test_one_tree_splits_as_an_exhaustive_search_does(spark, sf001):
+    tr = modeling.training(spark, sf001)
+    matrix = modeling.binned_matrix(tr, [frozenset([1])])
+    member = matrix.keep([matrix.member(0, 0, frozenset([1]), 1, Settings(depth=1, rate=1.0, leaf=2))])[0]
+    matrix.grow([member], 1)
+    rows = [r for r in tr.matrix.join(tr.folds, "NPLV").where("fold != 1").toArrow().to_pylist()]
+    y = [r["TST"] for r in rows]
+
+    def spread(values):
+        return sum((v - sum(values) / len(values)) ** 2 for v in values) if values else 0.0
+
+    least = spread(y)
+    for f in tr.features:
+        if f in tr.categorical:
+            continue
+        low = [float("-inf") if r[f] is None else r[f] for r in rows]
+        for cut in set(low):
+            left, right = ([v for v, x in zip(y, low, strict=True) if (x <= cut) == side] for side in (True, False))
+            if min(len(left), len(right)) >= 2:
+                least = min(least, spread(left) + spread(right))
+    left = FittedTrees.of(member, matrix).predict(tr.matrix.join(tr.folds, "NPLV").where("fold != 1"))
+    assert left.selectExpr("sum(pow(TST - TST_pred, 2))").first()[0] <= least * (1 + 1e-9)
+
+
+def test_growing_on_equals_growing_at_once(spark, sf001):
+    matrix = modeling.binned_matrix(modeling.training(spark, sf001), [frozenset([0])])
+    one, two = (matrix.member(0, 0, frozenset([0]), 0, Settings(depth=2)) for _ in range(2))
+    matrix.keep([one])
+    matrix.grow([one], 12)
+    matrix.measure([one])
+    matrix.keep([two])
+    for rounds in (5, 7):
+        matrix.grow([two], rounds)
+        matrix.store()
+        matrix.measure([two])
+    assert len(one.trees) == 12 and one.squared == pytest.approx(two.squared)
+
+
+def test_tuned_models_ignore_the_labels_they_are_scored_on(spark, sf001, tmp_path):
+    from dataclasses import replace
+
+    tr = modeling.training(spark, sf001)
+    fold = tr.folds.where("fold = 2").select("NPLV")
+    changed = tr.matrix.join(fold.withColumn("own", F.lit(1)), "NPLV", "left").withColumns(
+        {t: F.when(F.col("own") == 1, F.lit(-77.0)).otherwise(F.col(t)) for t in ("TST", "C")}).drop("own")
+    results = [modeling.tuned_fits(spark, x, str(tmp_path / name), 2, 600.0).where("fit = '2'").orderBy("target").collect()
+               for name, x in (("given", tr), ("changed", replace(tr, matrix=changed)))]
+    same = ["settings", "features", "train_rows", "scored_rows"]
+    assert [[r[c] for c in same] for r in results[0]] == [[r[c] for c in same] for r in results[1]]
+    for t in ("TST", "C"):
+        given, again = (sorted(FittedTrees.load(spark, str(tmp_path / name / f"{t}-2" / "model")).predict(tr.matrix)
+                               .select("NPLV", F.round(f"{t}_pred", 9)).collect()) for name in ("given", "changed"))
+        assert given == again
+
+
+def test_tuned_models_predict_and_are_reused(spark, sf001, tmp_path):
+    rows = modeling.tuned_outcome_models(spark, sf001, str(tmp_path), tries=2).collect()
+    assert {(r["target"], r["fit"]) for r in rows} == {(t, f) for t in ("TST", "C") for f in ("0", "1", "2", "3", "4", "all")}
+    heats = batch.train_feature_matrix(spark, sf001).count()
+    for r in rows:
+        assert r["features"] == sorted(set(r["features"])) and r["features"]
+        assert r["train_rows"] + r["scored_rows"] == heats
+        assert (r["mse"] is None) == (r["mean_mse"] is None) == (r["fit"] == "all")
+    lines = (tmp_path / "tuned.csv").read_text().splitlines()
+    assert lines[0] == "NPLV,TST,C" and len(lines) == 1 + batch.test_feature_matrix(spark, sf001).count()
+    kept = list_files(spark, work_dir(spark, "tuned"))
+    assert sorted(modeling.tuned_outcome_models(spark, sf001, str(tmp_path), tries=2).collect()) == sorted(rows)
+    models = [f for f in kept if "/model/" in f[0]]
+    assert models and set(models) <= set(list_files(spark, work_dir(spark, "tuned")))
+
+
+def test_forward_selection_keeps_the_best_step(spark, sf001):
+    rows = modeling.forward_feature_selection(spark, sf001).collect()
+    for t in ("TST", "C"):
+        mine = sorted((r for r in rows if r["target"] == t), key=lambda r: r["step"])
+        added = [f for r in mine for f in r["added"].split(",")]
+        assert len(set(added)) == len(added) == mine[-1]["n_features"]
+        chosen = [r for r in mine if r["selected"]]
+        assert len(chosen) == 1 and chosen[0]["holdout_mse"] == min(r["holdout_mse"] for r in mine)
+
+
 def test_params_label_names_settings():
     assert "depth=3" in BoostParams(max_depth=3).label()
 
