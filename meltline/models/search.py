@@ -19,15 +19,15 @@ from meltline.config import SEED, TARGETS
 from meltline.models.boosting import Matrix, Member, Settings, ranked_features
 
 FIRST_ROUNDS = 5
-MOST_ROUNDS = 60
-PATIENCE = 10
+MOST_ROUNDS = 40
+PATIENCE = 5
 BATCH = 6  # settings that race each other
 
 
 def drawn_settings(count: int, n_features: int, seed: int = SEED) -> list[Settings]:
     """The first ``count`` different settings of a random but fixed order; the first are the defaults."""
     rng, drawn = np.random.default_rng(seed), {Settings(top=n_features): None}
-    space = [(2, 3, 4), (0.05, 0.1, 0.2, 0.3), (1, 2, 5, 10, 20), sorted({max(1, n_features // k) for k in (1, 2, 4, 8)})]
+    space = [(2, 3), (0.05, 0.1, 0.2, 0.3), (1, 2, 5, 10, 20), sorted({max(1, n_features // k) for k in (1, 2, 4, 8)})]
     while len(drawn) < min(count, np.prod([len(s) for s in space])):
         drawn[Settings(*[s[rng.integers(len(s))] for s in space])] = None
     return list(drawn)[:count]
@@ -158,9 +158,13 @@ def grow_until_no_better(matrix: Matrix, members: list[Member], patience: int, m
     running, best = matrix.keep(members), {}
     while running:
         matrix.grow(running, 1)
-        matrix.measure(running)
+        last = [m for m in running if len(m.trees) == most]
+        if last:
+            matrix.measure(last)
         for m in running:
-            errors = m.absolute[1:]
-            best[m.target] = 1 + int(np.argmin(errors))
-        running = [m for m in running if len(m.trees) < most and len(m.trees) - best[m.target] < patience]
+            errors = m.absolute[1:]  # without those of the latest tree, which are known after the next one
+            best[m.target] = 1 + int(np.argmin(errors)) if errors else 1
+            if len(errors) - best[m.target] >= patience and len(errors) < len(m.trees):
+                m.trees.pop()
+        running = [m for m in running if len(m.absolute) == len(m.trees) and len(m.trees) < most]
     return best
