@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 TOKENIZER = "byte_bpe_50k.json"
 
-REMEMBERED = 300_000  # pre-tokens whose ids a worker keeps between slices
+REMEMBERED = 300_000  # pre-tokens used lately whose ids a worker keeps between slices, and as many older ones
 
 _LETTER, _NUMBER, _SYMBOL, _SPACE, _UNKNOWN = 0, 1, 2, 3, 255
 
@@ -64,7 +64,8 @@ class PieceEncoder:
             "use_regex", True) and not before["add_prefix_space"]
         self._split = model.pre_tokenizer.pre_tokenize_str if self.by_pretoken else None
         self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
-        self._known: dict[str, list[int]] = {}
+        self._lately: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def _kind(self, char: str) -> int:
         """Letter, number, symbol or white space, as the tokenizer itself sees it: it joins its like."""
@@ -109,13 +110,21 @@ class PieceEncoder:
         pieces = pa.StringArray.from_buffers(len(at), pa.py_buffer(bounds), pa.py_buffer(data))
         return pieces, np.diff(np.searchsorted(at, edges))
 
-    def _encode_pretokens(self, pieces: list[str]) -> list[list[int]]:
-        """The ids of distinct pre-tokens; those met in earlier slices are looked up."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = [p for p in pieces if p not in self._known]
-        self._known.update(zip(new, self._encode(new), strict=True))
-        return [self._known[p] for p in pieces]
+    def _encode_pretokens(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct pre-tokens in order, and how many each has; those met in earlier slices are looked up."""
+        found = [*map(self._lately.get, pieces)]
+        lacking = [p for p, ids in zip(pieces, found, strict=True) if ids is None]
+        if lacking:
+            again = {p: ids for p, ids in zip(lacking, map(self._before.get, lacking), strict=True) if ids is not None}
+            new = [p for p in lacking if p not in again]
+            ids, sizes = _flat(self._encode(new))
+            data, ends = ids.tobytes(), np.cumsum(4 * sizes).tolist()
+            self._lately.update(again)
+            self._lately.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+            found = [*map(self._lately.__getitem__, pieces)]
+            if len(self._lately) > REMEMBERED:
+                self._lately, self._before = {}, self._lately
+        return np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
     def _runs(self, texts: pa.Array):
         """Runs of texts with a flag: whether special tokens occur in them, which the library must find."""
@@ -137,8 +146,7 @@ class PieceEncoder:
             if plain:
                 pieces, n = self.pretokens(run)
                 coded = pieces.dictionary_encode()
-                ids = self._encode_pretokens(coded.dictionary.to_pylist())
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+                _, sizes = self._encode_pretokens(coded.dictionary.to_pylist())
                 total = np.concatenate(([0], np.cumsum(sizes[coded.indices.to_numpy(zero_copy_only=False)])))
                 ends = np.cumsum(n)
                 found.append(total[ends] - total[ends - n])
@@ -155,11 +163,14 @@ class PieceEncoder:
             else:
                 pieces, tokens = self.pretokens(run)
                 coded = pieces.dictionary_encode()
-                table, sizes = _flat(self._encode_pretokens(coded.dictionary.to_pylist()))
+                table, sizes = self._encode_pretokens(coded.dictionary.to_pylist())
                 codes = coded.indices.to_numpy(zero_copy_only=False)
                 each = sizes[codes]
                 ends = np.cumsum(each)
-                ids = table[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + each, each) + np.arange(each.sum())]
+                places = np.int32 if max(len(table), ends[-1] if len(ends) else 0) < 1 << 31 else np.int64
+                at = np.repeat(((np.cumsum(sizes) - sizes)[codes] - ends + each).astype(places), each)
+                at += np.arange(len(at), dtype=places)
+                ids = table.take(at)
                 total, last = np.concatenate(([0], ends)), np.cumsum(tokens)
                 n = total[last] - total[last - tokens]
             found.append(ids)

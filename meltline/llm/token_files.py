@@ -30,6 +30,21 @@ BLOCK = 256
 # How many ids share a word and how many bits each has, by selector.
 SELECTORS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20))
 ESCAPE = (1 << 20) - 1  # stands for the next value of the escapes
+_BITS = np.repeat(np.arange(21, dtype=np.uint8), [1, *(1 << k for k in range(20))])  # how many a value needs
+
+
+def _selectors(values: np.ndarray) -> np.ndarray:
+    """The first selector that holds the values from each position on; ``values`` end with enough zeros."""
+    needed = _BITS[values]
+    widest, shorter = {1: needed}, 1  # bits needed by runs of so many values
+    for count in (2, *sorted(c for c, _ in SELECTORS)):
+        run, shift = widest[shorter].copy(), count - shorter  # two overlapping shorter runs cover this one
+        np.maximum(run[:-shift], run[shift:].copy(), out=run[:-shift])
+        widest[count], shorter = run, count
+    choice = np.full(len(values), len(SELECTORS) - 1, np.int8)
+    for i, (count, bits) in reversed(list(enumerate(SELECTORS[:-1]))):
+        choice[widest[count] <= bits] = i
+    return choice
 
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,12 +59,7 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     escapes, n_escapes = padded[large].astype(np.uint32), large.reshape(n_blocks, BLOCK).sum(axis=1)
     grid[:, :BLOCK] = np.where(large, ESCAPE, padded).reshape(n_blocks, BLOCK)
     flat = grid.reshape(-1)
-    # The first selector that holds the ids from each position on.
-    choice = np.full(len(flat), len(SELECTORS) - 1, np.int8)
-    places = np.arange(len(flat))
-    for i, (count, bits) in reversed(list(enumerate(SELECTORS[:-1]))):
-        too_wide = np.where(flat >> np.uint64(bits) > 0, places, len(flat) + 60)
-        choice[np.minimum.accumulate(too_wide[::-1])[::-1] - places >= count] = i
+    choice = _selectors(flat)
     counts = np.array([c for c, _ in SELECTORS])
     at, ends = np.arange(n_blocks) * (BLOCK + 60), np.arange(n_blocks) * (BLOCK + 60) + BLOCK
     ends[-1] -= n_blocks * BLOCK - len(ids)
