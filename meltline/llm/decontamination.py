@@ -19,10 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meltline.llm.tables import id_and_text, read_corpus_table, row_key, split_runs, stored, text_slices
+from meltline.llm.tables import id_and_text, read_corpus_table, row_key, split_runs, stored, text_slices, whole_rows
 
 WINDOW_WORDS = 10
 NEAR = 2  # how far a word may lie from its place in a proximity match
+GAP = 64  # unused positions between documents, over twice the widest allowance for near matches
 SEGMENT_BYTES = 4 << 20
 BLOCK_CHARS = 4 << 20  # test text searched for at once; it is sent to every executor
 _CANDIDATES = 1 << 21  # start positions held at once while lists are intersected
@@ -49,9 +50,9 @@ def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         words, counts = split_words(part.column("text"))
         coded = words.dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False)
-        # One unused position between documents keeps windows from matching across them.
-        starts = np.cumsum(counts) - counts + np.arange(len(counts))
-        places = np.arange(len(codes)) + np.repeat(np.arange(len(counts)), counts)
+        # Unused positions between documents keep windows, also near ones, from matching across them.
+        starts = np.cumsum(counts) - counts + GAP * np.arange(len(counts))
+        places = np.arange(len(codes)) + np.repeat(GAP * np.arange(len(counts)), counts)
         positions = places[np.argsort(codes, kind="stable")].astype("<i4").tobytes()
         ends = np.cumsum(np.bincount(codes, minlength=len(coded.dictionary))).astype(np.int32)
         rows = np.arange(row, row + len(counts))
@@ -178,6 +179,8 @@ def find_matches(index: DataFrame, items: DataFrame, id_col: str = "item_id", te
     ``exact`` for windows that occur word for word, otherwise for those whose every word occurs within
     ``near`` words of its place. Items are searched for in blocks of bounded size, whatever their number.
     """
+    if 2 * near >= GAP:
+        raise ValueError(f"near matches may allow for less than {GAP // 2} words")
     test = items.select(F.col(id_col).cast("string"), F.coalesce(F.col(text_col), F.lit("")))
     spark, found = index.sparkSession, None
     for block in _test_blocks(test, width):
@@ -209,7 +212,10 @@ def _search_segment(test: TestBlock, segment: dict, near: int) -> Iterator[pa.Re
         if not hits:
             continue
         item, first, end = [np.concatenate(x) for x in zip(*hits, strict=True)]
-        doc = np.clip(np.searchsorted(starts, first, "right") - 1, 0, None)
+        # A near match may begin or end in the gap beside its document.
+        doc = np.clip(np.searchsorted(starts - GAP // 2, first, "right") - 1, 0, None)
+        first = np.maximum(first, starts[doc])
+        end = np.minimum(end, np.append(starts[1:] - GAP, positions.max() + 1)[doc])
         owner, first, end = _merged(item * len(rows) + doc, first, end)
         item, doc = np.divmod(owner, len(rows))
         yield pa.RecordBatch.from_arrays(
@@ -259,4 +265,4 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Keep the documents in which no benchmark window occurs."""
     hit = contamination(docs, read_corpus_table(spark, data_dir, "benchmark"), near=0).where("contaminated")
     hit = hit.select(F.col("key").alias("hit_key")).distinct()
-    return docs.join(hit, row_key() == F.col("hit_key"), "left_anti")
+    return whole_rows(docs).join(hit, row_key() == F.col("hit_key"), "left_anti").select("row.*")

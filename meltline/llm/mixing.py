@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meltline.llm.tables import read_corpus_table, row_key, stored
+from meltline.llm.tables import read_corpus_table, row_key, stored, whole_rows
 
 # Wanted shares of tokens. The first domain is kept whole; the others are measured against it.
 TARGETS = {"plain": 0.92, "poor": 0.06, "toxic": 0.02}
@@ -51,7 +51,7 @@ def fit_domains(docs: DataFrame, domains: DataFrame, names: list[str]) -> Pipeli
     number = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("domain")) - 1
     sample = domains.withColumn("_mix_label", number.cast("double")).where("_mix_label >= 0").orderBy(
         F.xxhash64("labelled_id"), "_mix_label").limit(SAMPLE_ROWS)
-    rows = stored(docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select(
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select(
         word_list().alias("_mix_words"), "_mix_label"), "domain-sample")
     if rows.isEmpty():
         return None
@@ -175,4 +175,5 @@ def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
         "_mix_tokens", "_mix_domains"), "memberships")
     rate = fit_rates(members, {name: t for name, t in targets.items() if t}, most=1.0)
     draw = F.pmod(row_key(), F.lit(1 << 30)) / float(1 << 30)
-    return without_unwanted(with_memberships(docs, model, len(targets)), targets).where(draw < rate).select(*docs.columns)
+    rows = with_memberships(whole_rows(docs), model, len(targets))
+    return without_unwanted(rows, targets).where(draw < rate).select("row.*")

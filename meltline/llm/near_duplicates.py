@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meltline.llm.tables import id_and_text, read_corpus_table, row_key, stored, text_slices
+from meltline.llm.tables import id_and_text, read_corpus_table, row_key, stored, text_slices, whole_rows
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3  # two halves with balls of one bit find every pair up to this distance
@@ -228,7 +228,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     order = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "key")
     kept = groups.groupBy("component_id", "component_bits").agg(F.min(order)["key"].alias("kept_key"))
     copies = groups.groupBy("key").count().where("count > 1").select(F.col("key").alias("copied_key"))
-    chosen = docs.withColumn("_row_key", row_key()).join(kept, F.col("_row_key") == F.col("kept_key"), "left_semi")
+    chosen = whole_rows(docs).withColumn("_row_key", row_key()).join(kept, F.col("_row_key") == F.col("kept_key"), "left_semi")
     single = chosen.join(copies, F.col("_row_key") == F.col("copied_key"), "left_anti")
     repeated = chosen.join(copies, F.col("_row_key") == F.col("copied_key"), "left_semi").dropDuplicates(["_row_key"])
-    return single.unionByName(repeated).drop("_row_key")
+    return single.unionByName(repeated).select("row.*")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meltline.llm.tables import id_and_text, read_corpus_table, row_key, split_runs, text_slices
+from meltline.llm.tables import id_and_text, read_corpus_table, split_runs, text_slices
 
 BUCKETS = 1 << 18
 DIMENSIONS = 12
@@ -147,47 +147,61 @@ def held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> Embeddings:
+def train_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Learn from documents that ``labels`` (``doc_id``, ``quality``) marks 0 or 1 and that aren't held out.
 
-    At most ``SAMPLE_ROWS`` documents of at most ``SAMPLE_CHARS`` characters are used, drawn by the hash of their id.
+    At most ``SAMPLE_ROWS`` documents of at most ``SAMPLE_CHARS`` characters are used, drawn by the hash of their id. They
+    fit into one task, which trains the model and returns each feature's share in the log odds, see ``Embeddings.folded``.
     Without labels every score is one half.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select(
         F.col("doc_id").alias("labelled_id"), "quality")
-    short = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id")
-    drawn = short.join(known, F.col("doc_id") == F.col("labelled_id")).orderBy(
+    short = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
+    drawn = short.select("doc_id").join(known, F.col("doc_id") == F.col("labelled_id")).orderBy(
         F.xxhash64("doc_id"), "quality").limit(SAMPLE_ROWS).select("labelled_id", "quality")
-    rows = docs.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id"))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "quality", "text").limit(SAMPLE_ROWS).select("text", "quality").toArrow()
-    return train_embeddings(rows.column("text").to_pylist(), rows.column("quality").to_pylist())
+    rows = short.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id"))
+    rows = rows.orderBy(F.xxhash64("doc_id"), "quality", "text").limit(SAMPLE_ROWS).select("text", "quality").coalesce(1)
 
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, marks = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            marks += batch.column("quality").to_pylist()
+        if texts:
+            shares, rest = train_embeddings(texts, marks).folded()
+            yield pa.RecordBatch.from_arrays([pa.array([shares.astype("<f4").tobytes()]), pa.array([rest])], ["shares", "rest"])
 
-def scored(docs: DataFrame, model: Embeddings) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``key`` of every row; a null text counts as empty."""
-    shares, rest = model.folded()
+    found = rows.mapInArrow(trained, "shares binary, rest double").first()
+    return (np.frombuffer(found["shares"], "<f4"), found["rest"]) if found else (np.zeros(BUCKETS, np.float32), 0.0)
+
+
+def scored(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row, by the result of ``train_on_labels``.
+
+    A null text counts as empty. An empty table gives an empty result.
+    """
+    shares, rest = model
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             scores = score_texts(part.column("text"), shares, rest)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("held_out"), pa.array(scores),
-                 pa.array((scores >= 0.5).astype(np.int32)), part.column("key")],
-                ["doc_id", "held_out", "score", "predicted", "key"])
+                 pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "held_out", "score", "predicted"])
 
-    rows = id_and_text(docs).select("doc_id", "text", held_out().alias("held_out"), row_key().alias("key"))
-    return rows.mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int, key long")
+    rows = id_and_text(docs).select("doc_id", "text", held_out().alias("held_out"))
+    return rows.mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of documents that aren't held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return scored(docs, train_on_labels(docs, read_corpus_table(spark, data_dir, "labels"))).drop("key")
+    return scored(docs, train_on_labels(docs, read_corpus_table(spark, data_dir, "labels")))
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose predicted quality is 1."""
-    shares, rest = train_on_labels(docs, read_corpus_table(spark, data_dir, "labels")).folded()
+    shares, rest = train_on_labels(docs, read_corpus_table(spark, data_dir, "labels"))
 
     @F.arrow_udf("boolean")
     def good(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -42,6 +42,14 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns together as ``row``, so that no name added later can clash with one.
+
+    ``select("row.*")`` gives the columns back.
+    """
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows holding about ``limit`` bytes of text; a longer text comes alone.

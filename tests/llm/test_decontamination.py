@@ -79,3 +79,14 @@ def test_stage_keeps_clean_documents(spark, tmp_path):
     got = dc.drop_contaminated(spark, d, str(tmp_path))
     assert got.columns == d.columns
     assert sorted(map(str, (r.doc_id for r in got.collect()))) == ["2", "2", "None"]
+
+
+def test_near_matches_stay_within_a_document(spark):
+    docs = spark.createDataFrame([(1, "one two three four five"), (2, "six seven eight nine ten"),
+                                  (3, "two one three four five six seven eight ten nine")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "one two three four five six seven eight nine ten")], "item_id string, text string")
+    got = {r["doc_id"]: (r["n_near"], r["n_hit"]) for r in dc.contamination(docs.coalesce(1), items).collect()}
+    assert got == {1: (0, 0), 2: (0, 0), 3: (1, 0)}
+    spans = dc.find_matches(dc.build_index(docs.coalesce(1)), items).collect()
+    # Places are counted from the rarest word, here the second of the document.
+    assert [(r["exact"], r["first_word"], r["end_word"]) for r in spans] == [(False, 1, 10)]
