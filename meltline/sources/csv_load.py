@@ -67,13 +67,23 @@ def list_csv_files(spark: SparkSession, csv_dir: str) -> dict[str, tuple[str, st
     return found
 
 
-def read_csv_typed(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, dict[str, str]]:
-    """The CSV file cast to the table's declared schema, and a description of any violations."""
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line has an odd number of quotes, so that a quoted value goes on in the next one."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_typed(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> tuple[DataFrame, dict[str, str]]:
+    """The CSV file cast to the table's declared schema, and a description of any violations.
+
+    Only a file whose rows seem broken is searched for line breaks inside quotes. If it has some it is read as
+    ``multi_line``, by one task, as a reader that starts within a file can't tell which quotes open.
+    """
     schema = SCHEMAS[table]
     # Without column pruning the reader compares each row's number of fields with the header's.
     reader = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("escape", '"').option("columnPruning", False))
+              .option("escape", '"').option("columnPruning", False).option("multiLine", multi_line))
     header = reader.csv(path).schema
     missing = [f.name for f in schema.fields if f.name not in header.names]
     if missing:
@@ -89,6 +99,8 @@ def read_csv_typed(spark: SparkSession, path: str, table: str) -> tuple[DataFram
         if f.name not in OPTIONAL[table]:
             checks.append(F.count_if(typed.isNull()).alias(f"_null{i}"))
     counts = raw.agg(*checks).first().asDict()
+    if counts["_malformed"] and not multi_line and _spans_lines(spark, path):
+        return read_csv_typed(spark, path, table, multi_line=True)
     problems = {}
     if counts["_malformed"]:
         problems["rows"] = f"{counts['_malformed']} with too few or too many fields"

@@ -86,6 +86,19 @@ def test_sql_block_template(spark, sf001):
     assert full.count() == t.target_train.count()
 
 
+def test_line_breaks_in_quoted_labels_are_kept(spark, tmp_path):
+    source = tmp_path / "csv"
+    source.mkdir()
+    # Made-up labels.
+    write(source / "lom.csv", LOM_HEADER + '1.5,"two\nlines, ""quoted""",7,510001\n2.0,"\n",8,510002\n2.5,plain,8,510003\n')
+    result = load_plant_csv(spark, str(source), str(tmp_path / "wh"), "reload")
+    assert not result.rejected
+    rows = read_loaded(spark, str(tmp_path / "wh"), "lom").collect()
+    assert {r["NPLV"]: r["NML"] for r in rows} == {510001: 'two\nlines, "quoted"', 510002: "\n", 510003: "plain"}
+    write(source / "lom.csv", LOM_HEADER + '1.5,"two\nlines",7\n')
+    assert load_plant_csv(spark, str(source), str(tmp_path / "wh"), "reload").rejected
+
+
 def test_prediction_csv_job_reads_back_sorted(spark, sf001):
     rows = batch.prediction_csv_write(spark, sf001).collect()
     keys = [r["NPLV"] for r in rows]
