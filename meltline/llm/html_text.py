@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,6 +26,10 @@ RAW = frozenset("script style noscript template iframe svg title textarea object
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion menu
  nav navbar navigation breadcrumb breadcrumbs header footer sidebar notice notices cookie cookies consent popup modal
  comment comments disqus reply replies share sharing social related newsletter subscribe login signup""".split())
+# Words that may stand beside those in one name without changing its sense, as in "site-header" but not "post-header".
+BESIDE = frozenset("""area bar block body bottom box center column container content fixed form global group inner item items
+ left line link links list main meta mobile outer page panel primary reader right row secondary section site slot sticky
+ text thread top unit user widget wrap wrapper zone""".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
  ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,10 +46,11 @@ _PARAGRAPH = frozenset(["p"])
 _ENDS_PARAGRAPH = HEADINGS | frozenset("""address article aside blockquote center dd details dialog dir div dl dt fieldset
  figcaption figure footer form header hgroup hr li main menu nav ol p pre search section summary table ul""".split())
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""",
-                     re.DOTALL)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)
+                      ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)""", re.DOTALL | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _WORD = re.compile(r"[a-z]+")
+_LONG_PATH = 2000  # characters; what is longer is shortened to a checksum, so that deep nesting takes little memory
 
 
 class _Open:
@@ -61,7 +67,8 @@ class Page:
 
     def __init__(self, source: str):
         self.paths = [""]  # by container number; 0 is the whole page
-        self.blocks: list[tuple[list[int], str]] = []
+        self.parents = [0]
+        self.blocks: list[tuple[int, str]] = []  # with the innermost container
         self.text: dict[int, int] = defaultdict(int)
         self.noise: dict[int, int] = defaultdict(int)
         self._stack = [_Open("", "", 0, False, False, False)]
@@ -71,6 +78,10 @@ class Page:
         self._left_out: list[str] = []
         self._links = 0
         self._parse(source)
+        for number in range(len(self.paths) - 1, 0, -1):  # what a container holds belongs to those around it too
+            for held in (self.text, self.noise):
+                if number in held:
+                    held[self.parents[number]] += held[number]
 
     def _parse(self, source: str) -> None:
         at, in_link, n = 0, False, len(source)
@@ -127,9 +138,12 @@ class Page:
         path, number = top.path, -1
         if tag in CONTAINERS or tag in ASIDE:
             path += "/" + ".".join([tag, *re.sub(r"\d+", "#", named.get("class", "")).split()[:1]])
+            if len(path) > _LONG_PATH:
+                path = f"#{zlib.crc32(path.encode('utf-8', 'replace'))}"
         if tag in CONTAINERS:
             number = len(self.paths)
             self.paths.append(path)
+            self.parents.append(self._around[-1])
             self._around.append(number)
         self._stack.append(_Open(tag, path, number, marked, top.aside or marked, title))
         self._open[tag] += 1
@@ -143,8 +157,12 @@ class Page:
             return False
         if self._open["pre"] or self._open["code"]:
             return False  # classes name parts of the syntax there, such as comments
-        words = set(_WORD.findall(" ".join(named.get(k, "") for k in (("class", "role") if title else ("class", "id", "role")))))
-        return not words.isdisjoint(ASIDE_WORDS - {"header"} if own_header or title else ASIDE_WORDS)
+        telling = ASIDE_WORDS - {"header"} if own_header or title else ASIDE_WORDS
+        for name in " ".join(named.get(k, "") for k in (("class", "role") if title else ("class", "id", "role"))).split():
+            words = set(_WORD.findall(name))
+            if words & telling and words <= ASIDE_WORDS | BESIDE:
+                return True
+        return False
 
     def _close(self, tag: str) -> None:
         if tag not in INLINE:
@@ -176,29 +194,32 @@ class Page:
         if self._left_out:
             left_out = len(" ".join(html.unescape("".join(self._left_out)).split()))
             self._left_out = []
-            for number in self._around if left_out else ():
-                self.noise[number] += left_out
+            if left_out:
+                self.noise[self._around[-1]] += left_out
         text = " ".join(html.unescape("".join(self._pieces)).split()) if self._pieces else ""
         links, self._pieces, self._links = min(self._links, len(text)), [], 0
         if not text:
             return
-        for number in self._around:
-            self.text[number] += len(text) - links
-            self.noise[number] += links
-        self.blocks.append((self._around.copy(), text))
+        self.text[self._around[-1]] += len(text) - links
+        self.noise[self._around[-1]] += links
+        self.blocks.append((self._around[-1], text))
 
     def best(self) -> tuple[str, float]:
         """Path and score of the container with the most text and the least else, the innermost on ties."""
-        scores = [(self.text[c] ** 2 / (self.text[c] + self.noise[c]), len(self.paths[c]), self.paths[c])
-                  for c in self.text if self.text[c]]
+        depths = [0] * len(self.paths)
+        for number in range(1, len(depths)):
+            depths[number] = depths[self.parents[number]] + 1
+        scores = [(n ** 2 / (n + self.noise.get(c, 0)), depths[c], self.paths[c]) for c, n in self.text.items() if n]
         score, _, path = max(scores, default=(0.0, 0, ""))
         return path, score
 
     def extract(self, path: str | None) -> str:
         """The blocks inside all containers with this path, or inside the best one where there is none."""
         for wanted in (path, self.best()[0]):
-            inside = {i for i, p in enumerate(self.paths) if p == wanted}
-            found = [text for around, text in self.blocks if not inside.isdisjoint(around)]
+            inside = [p == wanted for p in self.paths]
+            for number in range(1, len(inside)):
+                inside[number] |= inside[self.parents[number]]
+            found = [text for number, text in self.blocks if inside[number]]
             if found:
                 return "\n\n".join(found)
         return ""

@@ -10,8 +10,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +28,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-# name = "literal", name: literal, name => other_name and the like; the name may be quoted or dotted.
-_PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\])]{0,2}[ \t]*+(?::=|=>|[:=])[ \t]*+
-                   (?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"',;(){}\[\]<>]++))""", re.VERBOSE)
-_NAME = re.compile(r"[A-Za-z_][\w.-]*")
+# One assignment: name = "literal", name: type = literal, name => other, define("name", "literal") and the like. The name
+# may be quoted or dotted. A name that is followed by another assignment gets the value of that one.
+_PAIR = re.compile(r"""
+    (?<![\w.-]) (?P<name>[A-Za-z_][\w.-]*+)
+    (?: (?<=[\w-]) [ \t]*+:[ \t]*+[A-Za-z_][\w.\[\]|]*+[ \t]*+=(?![=>])              # with a type
+      | ["'\])]{0,2}[ \t]*+(?::=|=>|[:=])
+      | ["'][ \t]*+, )                                                    # an argument after a quoted name
+    [ \t]*+
+    (?: (?=(?P<next>[A-Za-z_][\w.-]*+)[ \t]*+=(?!=))
+      | \"{3}(?P<long>(?:[^"\\]|\\.|"(?!""))*+)\"{3} | '{3}(?P<long2>(?:[^'\\]|\\.|'(?!''))*+)'{3}
+      | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)'
+      | \$\{?(?P<used>[A-Za-z_]\w*+)\}? | (?P<bare>[^\s"',;(){}\[\]<>]++))""", re.VERBOSE | re.DOTALL)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # How strongly a word of a target name suggests a secret.
@@ -59,13 +69,21 @@ def literal_weight(value: str) -> float:
 def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
     """``(name, literal, start, end)`` of every assignment, with constants propagated to later names."""
     constants: dict[str, tuple[str, int, int]] = {}
+    waiting: list[str] = []  # names before the last one in a = b = "literal"
     for m in _PAIR.finditer(text):
-        group = 2 if m[2] is not None else 3 if m[3] is not None else 4
-        value, start, end = m[group], m.start(group), m.end(group)
-        if group == 4 and _NAME.fullmatch(value) and value in constants:
+        kind = m.lastgroup
+        if kind == "next":
+            waiting.append(m["name"])
+            continue
+        value, (start, end) = m[kind], m.span(kind)
+        if kind in ("bare", "used") and value in constants:
             value, start, end = constants[value]
-        constants[m[1]] = value, start, end
-        yield m[1], value, start, end
+        elif kind == "used":
+            value = ""  # a variable that is set elsewhere
+        for name in (*waiting, m["name"]):
+            constants[name] = value, start, end
+            yield name, value, start, end
+        waiting = []
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -82,8 +100,9 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
             scores[start, end] = max(scores.get((start, end), 0.0), weight + literal_weight(value)
                                      if literal_weight(value) else 0.0)
     covered = sorted((s, e) for s, _, e in found)
-    for (start, end), score in sorted(scores.items()):
-        if score > THRESHOLD and not any(s < end and start < e for s, e in covered):
+    starts, reach = [s for s, _ in covered], [0, *accumulate((e for _, e in covered), max)]
+    for (start, end), score in scores.items():
+        if score > THRESHOLD and reach[bisect_left(starts, end)] <= start:
             found.append((start, 3, end))
     return sorted(found)
 

@@ -16,12 +16,15 @@ from meltline.llm.tables import read_corpus_table
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
          ("allow", "org", "/fr/"))
 
-# One term of weight 1 rejects a URL; softer ones do so when the weights of distinct terms add up to 1.
+# Terms that tell of adult, gambling, pill, loan and piracy sites. One strict term rejects a URL, or two different soft ones.
+STRICT, SOFT = 2, 1
+LIMIT = 2
 TERMS = {
-    **dict.fromkeys(("porn", "porno", "xxx", "hentai", "viagra", "cialis", "escorts", "sexcam", "warez", "spam"), 1.0),
-    **dict.fromkeys(("pills", "casino", "poker", "betting", "jackpot", "payday", "replica", "torrent", "crack",
-                     "keygen", "sex", "nude", "adult", "webcam", "pharmacy", "farm", "cheap"), 0.5),
-    **dict.fromkeys(("free", "bonus", "loan", "loans", "discount", "dating", "win", "deal", "deals", "download"), 0.34),
+    **dict.fromkeys("""bestiality camgirl camgirls cialis escorts hentai incest milf porn porno pornography sexcam
+ viagra warez xxx xxxvideos""".split(), STRICT),
+    **dict.fromkeys("""adult bet bets betting bingo bonus casino cheap crack cracked credit dating discount erotic free
+ gambling hookup jackpot keygen loan loans lottery naked nude payday pharmacy pills poker prescription replica roulette
+ serial sex sexy singles slots torrent torrents webcam win winner""".split(), SOFT),
 }
 
 _PARTS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
@@ -44,7 +47,7 @@ def matching_rule(host: str, path: str, rules: tuple = RULES) -> tuple[str, str]
 class TermWeights:
     """Finds the terms of a vocabulary that stand alone in a URL, all in one pass over it."""
 
-    def __init__(self, terms: dict[str, float]):
+    def __init__(self, terms: dict[str, int]):
         self.automaton = ahocorasick.Automaton()
         for term, weight in terms.items():
             self.automaton.add_word(term, (term, weight))
@@ -52,7 +55,7 @@ class TermWeights:
             self.automaton.make_automaton()
         self.empty = not terms
 
-    def found(self, url: str) -> dict[str, float]:
+    def found(self, url: str) -> dict[str, int]:
         """Distinct terms in ``url`` with no letter or digit directly before or after them."""
         if self.empty or not url:
             return {}
@@ -61,12 +64,13 @@ class TermWeights:
                 if not text[end + 1:end + 2].isalnum() and not text[max(0, end - len(term)):end - len(term) + 1].isalnum()}
 
 
-def judge_urls(pages: DataFrame, rules: tuple = RULES, terms: dict[str, float] | None = None,
+def judge_urls(pages: DataFrame, rules: tuple = RULES, terms: dict[str, int] | None = None,
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``terms`` found, per row.
 
-    The longest fitting rule decides; without one the URL is blocked if its terms weigh 1 or more together.
-    A null URL, or one without ``://``, has an empty host and path and no rule.
+    The longest fitting rule decides; without one the URL is blocked for one strict term or two different soft ones.
+    A null URL, or one without ``://``, has an empty host and path and no rule. Repeated rows each give a row, and an
+    empty table gives an empty result.
     """
     vocabulary = TERMS if terms is None else terms
 
@@ -77,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES, terms: dict[str, float] |
             for url in batch.column("url").to_pylist():
                 host, path = host_and_path(url)
                 rule, found = matching_rule(host, path, rules), weights.found(url)
-                verdict = rule[0] if rule else "block" if sum(found.values()) >= 1 else "allow"
+                verdict = rule[0] if rule else "block" if sum(found.values()) >= LIMIT else "allow"
                 rows.append((host, path, rule and rule[1], verdict, ",".join(sorted(found))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), *[pa.array([r[i] for r in rows], pa.string()) for i in range(5)]],

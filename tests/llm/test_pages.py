@@ -1,5 +1,9 @@
 """Main text and URL verdicts of small pages."""
 
+import random
+import re
+import time
+
 import pytest
 
 from meltline.llm import html_text, url_filters
@@ -68,6 +72,33 @@ def test_host_votes_decide(spark):
     assert {r.page_id: r.text for r in html_text.extract_pages(frame(spark, rows)).collect()}[9] == "brief"
 
 
+@pytest.mark.parametrize("source,wanted", [
+    ("<p>one <a title=don't>two</a> three</p><p>it's four</p>", "one two three\n\nit's four"),
+    ('<div class="post-header"><h1>Title</h1></div><p>text</p>', "Title\n\ntext"),
+    ('<p>text</p><div class="share-price"><p>up</p></div><div id="related-work"><p>others</p></div>', "text\n\nup\n\nothers"),
+    ('<p>text</p><div class="site-header">home</div><div class="x cookie-notice">ok?</div><div id="comment-7">hi</div>', "text"),
+])
+def test_only_whole_names_tell_what_to_leave_out(source, wanted):
+    assert html_text.Page(f"<body>{source}</body>").extract("/body") == wanted
+
+
+def test_deep_nesting_takes_linear_time():
+    began = time.process_time()
+    page = html_text.Page("<body>" + "<div class=level>x" * 20_000)
+    assert page.extract("/body").count("x") == 20_000 and page.best()[1] > 0
+    assert time.process_time() - began < 10
+
+
+def test_two_different_soft_terms_reject(spark):
+    rng = random.Random(4)
+    parts = ["casino", "win", "poker", "porn", "popcorn", "-", ".", "/", "1", "é", "free"]
+    urls = ["http://a.example.org/" + "".join(rng.choices(parts, k=rng.randint(1, 7))) for _ in range(500)]
+    got = {r["page_id"]: r["verdict"] for r in url_filters.judge_urls(frame(spark, [(i, u, "") for i, u in enumerate(urls)])).collect()}
+    for i, url in enumerate(urls):
+        found = set(re.split(r"[\W_]+", url)) & set(url_filters.TERMS)
+        assert got[i] == ("block" if len(found) > 1 or "porn" in found else "allow"), url
+
+
 def test_empty_tables(spark):
     assert html_text.extract_pages(frame(spark, [])).count() == 0
     assert url_filters.judge_urls(frame(spark, [])).count() == 0

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from meltline.llm import secrets
 
@@ -37,6 +38,22 @@ def test_assignments_are_read():
     assert literals("passphrase: changeme-now\nauth = ${AUTH_VALUE_1}\npwd = 'two words here'") == []
 
 
+def test_forms_of_source_code_are_read():
+    one = ["Zq8#vLw2!pTn"]
+    for text in ('pwd: str = "Zq8#vLw2!pTn"', 'const dbPwd: string = "Zq8#vLw2!pTn"', 'pwd = other = "Zq8#vLw2!pTn"',
+                 'pwd = """Zq8#vLw2!pTn"""', "K='Zq8#vLw2!pTn'\nexport DB_PWD=$K", "K='Zq8#vLw2!pTn'\nDB_PWD=${K}",
+                 'define("DB_PWD", "Zq8#vLw2!pTn")', "<a pwd = 'Zq8#vLw2!pTn'>", 'pwd => "Zq8#vLw2!pTn"'):
+        assert literals(text) == one, text
+    assert literals("DB_PWD=$Zq8vLw2pTnX9") == []
+
+
+def test_many_secrets_take_linear_time():
+    text = "".join(f"pwd{i} = 'Zq8#vLw2!p{i}'\ntoken: abcdefghijkl{i}\n" for i in range(60_000))
+    began = time.process_time()
+    assert len(secrets.find_secrets(text)) == 120_000
+    assert time.process_time() - began < 30
+
+
 def test_constants_are_remembered_through_long_texts():
     between = "".join(f"n{i} = {i}\n" for i in range(30_000))
     assert literals(f"k = 'Zq8#vLw2!pTn'\n{between}conn.rootPassword = k") == ["Zq8#vLw2!pTn"]
