@@ -25,7 +25,7 @@ from meltline.llm.tables import read_corpus_table, split_runs, stored, text_slic
 MIN_COUNT = 10
 TOP = 2000
 CONTAINED_PERCENT = 50  # a phrase goes if a longer one around it has this share of its occurrences
-HELD = 1 << 22  # phrase occurrences that a task counts together
+HELD = 1 << 21  # phrase occurrences that a task counts together
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
