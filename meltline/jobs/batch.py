@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meltline.config import KEY
-from meltline.plans import audit, event_log, explore, process
+from meltline.plans import audit, event_log, explore, process, repairs, similar
 from meltline.plans import features as fe
 from meltline.plans import matrix as mx
 from meltline.plans.spine import both_spines, drop_unlabeled, exclude_heats
@@ -294,3 +294,13 @@ def prediction_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(work_dir(spark, "predictions"), f"sample_submission-{uuid.uuid4().hex}.csv")
     write_predictions_csv(_t(spark, data_dir).sample_submission, path)
     return read_predictions_csv(spark, path)
+
+
+def repaired_gas_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gas readings whose faulty temperatures are replaced by values from neighbouring readings."""
+    return repairs.repaired_gas_readings(_t(spark, data_dir))
+
+
+def similar_training_heats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten training heats with the most similar charge for each test heat."""
+    return similar.similar_training_heats(_t(spark, data_dir))

@@ -44,6 +44,8 @@ JOBS = {
     "heat_minute_states": batch.heat_minute_states,
     "blow_oxygen_check": batch.blow_oxygen_check,
     "clean_event_log": batch.clean_event_log,
+    "repaired_gas_readings": batch.repaired_gas_readings,
+    "similar_training_heats": batch.similar_training_heats,
 }
 
 
@@ -62,7 +64,7 @@ def test_job_matches_reference_sql(spark, request, name, which):
 SKEW_PATH_JOBS = ["gas_channel_features", "operation_features", "addition_features", "blow_temperature_features",
                   "blow_temperature_features_once", "gas_temperature_by_operation", "blow_reading_pairs",
                   "late_row_audit", "orphan_heat_rows", "pre_cutoff_gas", "blow_window_features", "heat_timeline_gaps",
-                  "heat_minute_states", "blow_oxygen_check"]
+                  "heat_minute_states", "blow_oxygen_check", "repaired_gas_readings"]
 
 
 @pytest.fixture
