@@ -63,6 +63,18 @@ def max_rows_per_key(df: DataFrame, keys: str | Sequence[str]) -> int:
     return _KEY_MAXIMA[memo]
 
 
+def max_values_per_key(df: DataFrame, key: str, value: str) -> int:
+    """An upper bound on the different values of ``value`` that rows of one key hold, remembered like row counts.
+
+    Each key's values are estimated with an error of 2%, in a few kilobytes whatever its rows; five times that is added.
+    """
+    memo = (*_identity(df), (key, value))
+    if memo not in _KEY_MAXIMA:
+        most = df.groupBy(key).agg(F.approx_count_distinct(value, 0.02).alias("_n")).agg(F.max("_n")).first()[0]
+        _KEY_MAXIMA[memo] = int(1.1 * (most or 0)) + 1
+    return _KEY_MAXIMA[memo]
+
+
 def _plain_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str,
                 condition: Condition | None) -> DataFrame:
     cond = None

@@ -43,22 +43,21 @@ def buffer_fits(df: DataFrame, group_cols: Sequence[str], value: str,
 
 def percentile_agg(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
                    names: Sequence[str], other_aggs: Sequence = (), method: str = "auto",
-                   max_buffer_values: int | None = None, rows_bound: int | None = None) -> DataFrame:
+                   max_buffer_values: int | None = None, values_bound: int | None = None) -> DataFrame:
     """Per group: ``other_aggs`` and the exact percentiles of ``value`` (NULL values ignored).
 
     Percentile p is the value at 0-based position p(n-1) of the n sorted values, interpolated between the two
     neighbouring positions. With ``method='auto'`` the bounded one-pass aggregate is used when every group's
-    distinct values fit the buffer bound, else the ranked plan. ``rows_bound``, a known upper bound on the
-    rows of ``df`` (such as the source table's row count), skips the sketch check when it alone proves the
-    bound.
+    distinct values fit the buffer bound, else the ranked plan. ``values_bound``, a known upper bound on the
+    different values of any group (such as those of the source table), decides that without running ``df``.
     """
     group_cols = list(group_cols)
     if max_buffer_values is None:
         max_buffer_values = buffer_limit(df.sparkSession)
-    if method == "auto" and rows_bound is not None and rows_bound <= max_buffer_values:
-        method = "buffered"
     if method == "auto":
-        method = "buffered" if buffer_fits(df, group_cols, value, max_buffer_values) else "ranked"
+        fits = (buffer_fits(df, group_cols, value, max_buffer_values) if values_bound is None
+                else values_bound <= max_buffer_values)
+        method = "buffered" if fits else "ranked"
     if method == "buffered":
         pct = F.percentile(F.col(value), [float(p) for p in probs])
         out = df.groupBy(*group_cols).agg(*other_aggs, pct.alias("_p"))

@@ -13,7 +13,7 @@ from meltline.operators.joins import counted_rows
 from meltline.operators.ordering import GROUP_N, POS, ordered_positions
 from meltline.operators.quantiles import approx_percentiles, percentile_agg
 from meltline.plans.features import (blows, pre_cutoff_additions, pre_cutoff_gas, pre_cutoff_operations,
-                                     reading_bound)
+                                     temperature_bound)
 from meltline.sources.tables import PlantTables
 
 
@@ -28,7 +28,7 @@ def gas_temperature_by_operation(tables: PlantTables) -> DataFrame:
         pairs, [KEY, "NOP"], "T", [0.1, 0.9], ["p10_t", "p90_t"],
         other_aggs=[F.count(F.lit(1)).alias("readings"), F.avg("T").alias("avg_t"),
                     F.stddev_samp("T").alias("std_t"), F.min("T").alias("min_t"), F.max("T").alias("max_t")],
-        rows_bound=reading_bound(tables),
+        values_bound=temperature_bound(tables),
     ).select(KEY, "NOP", "readings", "avg_t", "std_t", "min_t", "max_t", "p10_t", "p90_t")
 
 

@@ -7,7 +7,7 @@ results cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meltline.config import BLOW_LABEL, GAS_CHANNELS, KEY, MATERIALS, OPERATION_RULES
@@ -15,7 +15,7 @@ from meltline.functions.labels import label_match
 from meltline.functions.time import elapsed_minutes, elapsed_seconds
 from meltline.operators.cutoff import before_cutoff
 from meltline.operators.intervals import interval_pairs
-from meltline.operators.joins import counted_rows, keyed_join, max_rows_per_key
+from meltline.operators.joins import counted_rows, keyed_join, max_rows_per_key, max_values_per_key
 from meltline.operators.quantiles import buffer_limit, percentile_agg
 from meltline.plans.spine import both_spines, spine_keys
 from meltline.sources.tables import PlantTables
@@ -128,37 +128,51 @@ def addition_features(tables: PlantTables, additions: DataFrame | None = None) -
 def gas_channel_features(tables: PlantTables, readings: DataFrame | None = None) -> DataFrame:
     """Minimum, maximum, mean and sample deviation (``srd_``) of eight off-gas channels before the end."""
     kept = pre_cutoff_gas(tables) if readings is None else readings
+    return kept.select(KEY, *GAS_CHANNELS).groupBy(KEY).agg(*_channel_stats())
+
+
+def _channel_stats(counted: Column | None = None) -> list[Column]:
+    """The statistics of every channel, over the rows where ``counted`` holds."""
     aggs = []
     for ch in GAS_CHANNELS:
-        n = ch.lower()
-        aggs += [F.min(ch).alias(f"min_{n}"), F.max(ch).alias(f"max_{n}"),
-                 F.avg(ch).alias(f"avg_{n}"), F.stddev_samp(ch).alias(f"srd_{n}")]
-    return kept.select(KEY, *GAS_CHANNELS).groupBy(KEY).agg(*aggs)
+        n, v = ch.lower(), F.col(ch) if counted is None else F.when(counted, F.col(ch))
+        aggs += [F.min(v).alias(f"min_{n}"), F.max(v).alias(f"max_{n}"),
+                 F.avg(v).alias(f"avg_{n}"), F.stddev_samp(v).alias(f"srd_{n}")]
+    return aggs
 
 
 BLOW_T_COLUMNS = ("avg_t_produvka", "std_t_produvka", "min_t_produvka",
                   "percentile_10_produvka", "percentile_90_produvka")
 
 
-def reading_bound(tables: PlantTables) -> int:
-    """An upper bound on the gas readings of any one heat: the table's row count when that is already small,
-    else the largest per-heat row count (a scan of the key column only)."""
-    total = counted_rows(tables.gas)
-    return total if total <= buffer_limit(tables.spark) else max_rows_per_key(tables.gas, KEY)
+def temperature_bound(tables: PlantTables) -> int:
+    """An upper bound on the different gas temperatures of any one heat, from the gas table alone.
+
+    The table's row count or its largest heat's decides when that is already small, else an estimate per heat.
+    """
+    limit = buffer_limit(tables.spark)
+    rows = counted_rows(tables.gas)
+    if rows > limit:
+        rows = max_rows_per_key(tables.gas, KEY)
+    return rows if rows <= limit else max_values_per_key(tables.gas, KEY, "T")
+
+
+def _blow_stats(values: DataFrame, column: str, other_aggs: list[Column], values_bound: int | None) -> DataFrame:
+    return percentile_agg(
+        values, [KEY], column, [0.1, 0.9], ["percentile_10_produvka", "percentile_90_produvka"],
+        other_aggs=[*other_aggs, F.avg(column).alias("avg_t_produvka"), F.stddev_samp(column).alias("std_t_produvka"),
+                    F.min(column).alias("min_t_produvka")],
+        values_bound=values_bound)
 
 
 def temperature_stats(values: DataFrame, heats: DataFrame | None = None,
-                      readings_bound: int | None = None) -> DataFrame:
+                      values_bound: int | None = None) -> DataFrame:
     """Blow temperature statistics per heat of ``values`` (NPLV, T), T NULL for a reading in no blow.
 
     One aggregate gives mean, sample deviation, minimum and the exact percentiles; heats whose T are all
     NULL get NULLs. With ``heats`` the result is one row per listed heat.
     """
-    out = percentile_agg(
-        values, [KEY], "T", [0.1, 0.9], ["percentile_10_produvka", "percentile_90_produvka"],
-        other_aggs=[F.avg("T").alias("avg_t_produvka"), F.stddev_samp("T").alias("std_t_produvka"),
-                    F.min("T").alias("min_t_produvka")],
-        rows_bound=readings_bound)
+    out = _blow_stats(values, "T", [], values_bound)
     if heats is not None:
         out = heats.join(out, KEY, "left")
     return out.select(KEY, *BLOW_T_COLUMNS)
@@ -174,8 +188,7 @@ def blow_temperature_features(tables: PlantTables, once: bool = False) -> DataFr
     """
     readings = pre_cutoff_gas(tables).select(KEY, "Time", "T")
     spans = blows(tables).select(KEY, "VR_NACH", "VR_KON")
-    # A heat's distinct temperatures never outnumber its gas readings.
-    bound = reading_bound(tables)
+    bound = temperature_bound(tables)
     if once:
         in_blow = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left_semi",
                                  dim_rows_bound=counted_rows(tables.chronom))
@@ -183,7 +196,40 @@ def blow_temperature_features(tables: PlantTables, once: bool = False) -> DataFr
     joined = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left",
                             dim_rows_bound=counted_rows(tables.chronom))
     matched = joined.select(KEY, F.when(F.col("VR_NACH").isNotNull(), F.col("T")).alias("T"))
-    return temperature_stats(matched, readings_bound=bound)
+    return temperature_stats(matched, values_bound=bound)
+
+
+def blow_counts(tables: PlantTables) -> DataFrame:
+    """Each heat's time during blows in spans that don't overlap: ``(NPLV, _from, _until, _blows)``, end excluded.
+
+    ``_blows`` is how many blow rows contain the span. Both ends of a blow belong to it, so it lasts a microsecond longer
+    than its logged end.
+    """
+    whole = blows(tables).where(F.col("VR_NACH") <= F.col("VR_KON"))
+    changes = whole.select(KEY, F.explode(F.array(
+        F.struct(F.col("VR_NACH").alias("_from"), F.lit(1).alias("_change")),
+        F.struct(F.expr("VR_KON + INTERVAL '0.000001' SECOND").alias("_from"), F.lit(-1).alias("_change")))).alias("_c"))
+    in_order = Window.partitionBy(KEY).orderBy("_from")
+    return (changes.groupBy(KEY, F.col("_c._from").alias("_from")).agg(F.sum("_c._change").alias("_change"))
+            .select(KEY, "_from", F.lead("_from").over(in_order).alias("_until"),
+                    F.sum("_change").over(in_order).alias("_blows"))
+            .where(F.col("_blows") > 0))
+
+
+def gas_and_blow_features(tables: PlantTables) -> DataFrame:
+    """The columns of ``gas_channel_features`` and ``blow_temperature_features``, from one pass over the gas readings.
+
+    Each reading meets at most one span of ``blow_counts``. One inside several blows is repeated for the blow statistics,
+    and only its first copy counts for the channels.
+    """
+    readings = pre_cutoff_gas(tables).select(KEY, "Time", *GAS_CHANNELS)
+    counted = keyed_join(readings, blow_counts(tables), KEY, "left",
+                         condition=lambda f, d: (f["Time"] >= d["_from"]) & (f["Time"] < d["_until"]),
+                         dim_rows_bound=2 * counted_rows(tables.chronom))
+    copies = counted.select(KEY, *GAS_CHANNELS, F.when(F.col("_blows") > 0, F.col("T")).alias("_blow_t"),
+                            F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("_blows", F.lit(1)))).alias("_copy"))
+    out = _blow_stats(copies, "_blow_t", _channel_stats(F.col("_copy") == 1), temperature_bound(tables))
+    return out.select(*[c for c in out.columns if c not in BLOW_T_COLUMNS], *BLOW_T_COLUMNS)
 
 
 def blow_window_features(tables: PlantTables) -> DataFrame:

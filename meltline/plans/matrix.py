@@ -28,20 +28,11 @@ def model_spine(tables: PlantTables, split: str) -> DataFrame:
     return drop_unlabeled(exclude_heats(split_spine(tables, split), EXCLUDED_HEATS))
 
 
-def block_frames(tables: PlantTables) -> dict[str, DataFrame]:
-    """The per-heat blocks, keyed by block name (static is joined separately)."""
-    return {
-        "operations": fe.operation_features(tables),
-        "additions": fe.addition_features(tables),
-        "gas": fe.gas_channel_features(tables),
-        "blow": fe.blow_temperature_features(tables),
-    }
-
-
 def feature_matrix(tables: PlantTables, split: str) -> DataFrame:
     """NPLV, TST, C, the static columns, then the operation, addition, gas and blow features (90 columns)."""
     spine = model_spine(tables, split).select(KEY, *TARGETS)
-    return merge_blocks(fe.static_features(tables, spine), list(block_frames(tables).values()))
+    return merge_blocks(fe.static_features(tables, spine), [
+        fe.operation_features(tables), fe.addition_features(tables), fe.gas_and_blow_features(tables)])
 
 
 def extended_feature_matrix(tables: PlantTables, split: str) -> DataFrame:

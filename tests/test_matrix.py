@@ -2,8 +2,10 @@
 
 import pytest
 
+from meltline.plans import features as fe
 from meltline.plans.matrix import feature_matrix, feature_shift, matrix_schema, merge_blocks, preview
 from meltline.sources.tables import PlantTables
+from tests.plant_builder import ts, write_tables
 
 
 def test_merge_blocks_keeps_spine_rows_and_rejects_repeated_columns(spark):
@@ -38,3 +40,38 @@ def test_feature_shift_by_hand(spark):
         "garnisazh_cnt": ("int", 3, 0, 3, None, pytest.approx(5 / 3), None),
         "first_sip": ("categorical", 1, 0, 2, None, None, None),
     }
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("buffered", ["1000000", "50"])
+def test_one_pass_gives_both_gas_blocks(spark, request, which, buffered):
+    tables = PlantTables(spark, request.getfixturevalue(which))
+    spark.conf.set("spark.meltline.percentileBuffer", buffered)
+    try:
+        apart = fe.gas_channel_features(tables).join(fe.blow_temperature_features(tables), "NPLV")
+        together = fe.gas_and_blow_features(tables)
+        want, got = ({r["NPLV"]: r.asDict() for r in df.collect()} for df in (apart, together))
+    finally:
+        spark.conf.unset("spark.meltline.percentileBuffer")
+    assert together.columns == apart.columns and got.keys() == want.keys()
+    for heat, row in want.items():
+        assert [got[heat][c] is None for c in row] == [v is None for v in row.values()], heat
+        known = {c: v for c, v in row.items() if v is not None}
+        assert {c: got[heat][c] for c in known} == pytest.approx(known, rel=1e-9, abs=1e-9, nan_ok=True), heat
+
+
+def test_overlapping_blows_count_twice_in_spans(spark, tmp_path):
+    blow = [("10:00:00", "10:10:00"), ("10:05:00", "10:20:00"), ("10:20:00", "10:30:00"), ("10:40:00", "10:35:00"),
+            ("10:50:00", "10:50:00"), ("10:50:00", "10:50:00")]
+    tables = PlantTables(spark, write_tables(spark, str(tmp_path), {"chronom": [
+        dict(a=0, NPLV=1, TYPE_OPER="x", NOP="Продувка", VR_NACH=ts(a), VR_KON=ts(b)) for a, b in blow]}))
+    spans = fe.blow_counts(tables).collect()
+    inside = {t: sum(r["_blows"] for r in spans if r["_from"] <= ts(t) < r["_until"]) for t in (
+        "09:59:59", "10:00:00", "10:05:00", "10:10:00", "10:10:01", "10:20:00", "10:30:00", "10:37:00", "10:50:00")}
+    assert list(inside.values()) == [0, 1, 2, 2, 1, 2, 1, 0, 2]
+
+
+def test_matrix_reads_the_gas_table_once(spark, sf001, capsys):
+    feature_matrix(PlantTables(spark, sf001), "train").explain("simple")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "gas.parquet" in line]
+    assert len(scans) == 1
