@@ -14,7 +14,7 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meltline import config
@@ -23,6 +23,7 @@ from meltline.functions import labels, time
 from meltline.models import boosting, evaluation, regressors, search
 from meltline.models.boosting import FittedTrees, Matrix, Settings
 from meltline.models.evaluation import assign_folds, hit_rate_by
+from meltline.models.explanations import explain
 from meltline.models.regressors import BoostParams, OutcomeModel, fit_outcome_model
 from meltline.models.search import Choice, Fit
 from meltline.models.validation import data_fingerprint, fingerprint, forward_selection, run_folds
@@ -101,6 +102,17 @@ def predict_test_heats(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(test).select(KEY, "TST_pred", "C_pred")
 
 
+def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the 84 features raised or lowered the two predictions of every test-matrix row.
+
+    ``row`` tells apart the matrix rows of one heat.
+    """
+    model = fitted_model(spark, data_dir)
+    test = mx.feature_matrix(training(spark, data_dir).tables, "test")
+    numbered = test.withColumn("row", F.row_number().over(Window.partitionBy(KEY).orderBy(KEY)))
+    return explain(model, materialize(numbered))
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each of the 84 features in each target's model (sums to 1 per target)."""
     model = fitted_model(spark, data_dir)
