@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meltline.llm.tables import id_and_text, read_corpus_table, row_key, stored, text_slices, whole_rows
+from meltline.llm.tables import (id_and_text, merge_join, read_corpus_table, row_key, stored, text_slices,
+                                 whole_rows)
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3  # two halves with balls of one bit find every pair up to this distance
@@ -157,7 +158,7 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
                           F.col("value").alias("own"), F.explode(balls).alias("value"))
     near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= MAX_BITS
     once = (F.col("own") != F.col("value")) | (F.col("bits") < F.col("other_bits"))
-    return table.join(probes, ["half", "value"]).where(near & once).select("node", "other")
+    return merge_join(table, probes, ["half", "value"]).where(near & once).select("node", "other")
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
@@ -170,11 +171,11 @@ def _contracted(edges: DataFrame) -> DataFrame:
     least = stored(both.groupBy("high").agg(F.min("low").alias("least")).select(
         F.col("high").alias("node"), F.least("high", "least").alias("least")), "smallest-neighbours")
     up = both.where(F.col("low") > F.col("high"))
-    large = stored(up.join(least, up["high"] == least["node"]).select(
+    large = stored(merge_join(up, least, up["high"] == least["node"]).select(
         F.col("low").alias("high"), F.col("least").alias("low")).distinct(), "edges")
     least = stored(large.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "node"),
                    "smallest-neighbours")
-    rest = large.join(least, large["high"] == least["node"]).where(F.col("low") != F.col("least")).select(
+    rest = merge_join(large, least, large["high"] == least["node"]).where(F.col("low") != F.col("least")).select(
         F.col("low").alias("high"), F.col("least").alias("low"))
     return stored(rest.unionByName(least.select(F.col("node").alias("high"), F.col("least").alias("low"))).distinct(),
                   "edges")
@@ -205,9 +206,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     distinct = stored(prints.groupBy("bits").agg(first.alias("first")).select(
         F.struct("first", "bits").alias("node"), "bits"), "distinct-fingerprints")
     roots = connected_components(linked_fingerprints(distinct))
-    groups = stored(distinct.join(roots, "node", "left").select(
+    groups = stored(merge_join(distinct, roots, "node", "left").select(
         F.col("bits").alias("group_bits"), F.coalesce("root", "node").alias("root")), "groups")
-    return prints.join(groups, prints["bits"] == groups["group_bits"]).select(
+    return merge_join(prints, groups, prints["bits"] == groups["group_bits"]).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         F.nullif(F.col("root.first"), F.lit((1 << 63) - 1)).alias("component_id"), "key",
         F.col("root.bits").alias("component_bits"))

@@ -50,6 +50,15 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
+def merge_join(left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, without ever sending one of them to every executor.
+
+    Spark guesses sizes from compressed files and doesn't foresee rows that ``explode`` adds, so by its own choice it
+    may collect a table that the driver can't hold.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows holding about ``limit`` bytes of text; a longer text comes alone.

@@ -80,6 +80,14 @@ def test_links_are_complete(spark):
     assert got == {frozenset((a, b)) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= 3}
 
 
+def test_tables_of_fingerprints_are_not_broadcast(spark):
+    """A table that grows with the corpus may not fit the driver, however small Spark takes it to be."""
+    prints = spark.createDataFrame([(1, 7), (2, 6)], "node long, bits long")
+    for frame in (nd.linked_fingerprints(prints),
+                  nd.near_duplicate_groups(spark.createDataFrame([(1, "one text")], "doc_id long, text string"))):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(300).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
     got = nd.connected_components(links).collect()
