@@ -22,6 +22,10 @@ SLICE_BYTES = 2 << 20
 BATCH_BYTES = "8m"
 _BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# For files whose rows may hold megabytes each. By default Parquet looks at the size of what it has gathered only after
+# 100 rows, and readers take up to 4,096 rows of a row group at once.
+LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 16 << 20}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, from any file system Spark can read.
@@ -104,5 +108,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     What follows reads the files instead of repeating the work, also after executors are lost.
     """
     path = os.path.join(checkpoint_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.options(**LARGE_ROWS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meltline.llm.bytepair import piece_encoder, read_tokenizer, tokenizer_path
-from meltline.llm.tables import id_and_text, read_corpus_table, text_slices
+from meltline.llm.tables import LARGE_ROWS, id_and_text, read_corpus_table, text_slices
 from meltline.session import checkpoint_dir
 
 END_ID = 2
@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (id_and_text(docs, id_col, text_col).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(packed, CHUNK_SCHEMA).write.parquet(path))
+     .mapInArrow(packed, CHUNK_SCHEMA).write.options(**LARGE_ROWS).parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -4,9 +4,12 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meltline.llm import decontamination as dc
+from meltline.llm.tables import stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -90,3 +93,12 @@ def test_near_matches_stay_within_a_document(spark):
     spans = dc.find_matches(dc.build_index(docs.coalesce(1)), items).collect()
     # Places are counted from the rarest word, here the second of the document.
     assert [(r["exact"], r["first_word"], r["end_word"]) for r in spans] == [(False, 1, 10)]
+
+
+def test_large_rows_are_stored_in_small_groups(spark):
+    """Writers and readers hold a whole row group, so it may have only a few index segments of megabytes each."""
+    noise = F.transform(F.sequence(F.lit(1), F.lit(8000)), lambda i: F.sha2(F.concat_ws("-", "id", i), 512))
+    rows = stored(spark.range(0, 60, 1, 1).select("id", F.array_join(noise, "").alias("segment")), "segments")
+    [file] = rows.inputFiles()
+    groups = pq.ParquetFile(file.removeprefix("file:")).metadata
+    assert groups.num_rows == 60 and max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= 20
