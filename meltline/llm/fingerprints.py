@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ WINDOW = 5
 
 _POS_BITS = 28
 _POS_MASK = (1 << _POS_BITS) - 1
+_HASH_BITS = 64 - _POS_BITS
 _BASE = 0x9E3779B97F4A7C15  # odd, so no character is lost modulo 2**64
 _CHUNK = 1 << 20  # hashes computed at once, which bounds memory for very long texts
 
@@ -99,13 +101,26 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def encode_prints(prints: np.ndarray) -> str:
-    """A fingerprint as base64 of its little-endian 64-bit values."""
-    return base64.b64encode(prints.astype("<u8").tobytes()).decode()
+    """A fingerprint as text, complete but compact: base64 of compressed records of a hash and the way to its position.
+
+    That way is short, so a record takes 5 bytes, not 8. The first byte gives their width.
+    """
+    ways = np.diff(kept_positions(prints), prepend=0).astype(np.uint64) & np.uint64(_POS_MASK)
+    records = (ways << np.uint64(_HASH_BITS) | prints >> np.uint64(_POS_BITS)).astype("<u8")
+    width = -(-int(records.max(initial=1)).bit_length() // 8)
+    data = records.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    return base64.b64encode(bytes([width]) + zlib.compress(data)).decode() if data else ""
 
 
 def decode_prints(value: str) -> np.ndarray:
     """The inverse of ``encode_prints``."""
-    return np.frombuffer(base64.b64decode(value), "<u8")
+    if not value:
+        return np.zeros(0, np.uint64)
+    data = base64.b64decode(value)
+    records = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(-1, data[0])
+    records = np.pad(records, ((0, 0), (0, 8 - data[0]))).view("<u8").reshape(-1)
+    places = np.cumsum(records >> np.uint64(_HASH_BITS)) & np.uint64(_POS_MASK)
+    return records << np.uint64(_POS_BITS) | np.uint64(_POS_MASK) - places
 
 
 def with_successors(docs: DataFrame, buckets: int) -> DataFrame:

@@ -33,6 +33,13 @@ def test_winnow_equals_definition(monkeypatch, chunk):
         assert np.array_equal(fp.decode_prints(fp.encode_prints(got)), got)
 
 
+def test_encoded_fingerprints_are_compact_and_complete():
+    text = "".join(random.Random(6).choices("abcdefghijklmnop ", k=5000))
+    for prints in (fp.winnow(text), fp.winnow(text, 6, 900), fp.winnow("a"), fp.winnow("")):
+        assert np.array_equal(fp.decode_prints(fp.encode_prints(prints)), prints)
+    assert len(fp.encode_prints(fp.winnow(text))) < 7 * len(fp.winnow(text))
+
+
 def test_shared_passage_is_always_found():
     rng = random.Random(5)
     for _ in range(50):
