@@ -229,7 +229,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     order = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "key")
     kept = groups.groupBy("component_id", "component_bits").agg(F.min(order)["key"].alias("kept_key"))
     copies = groups.groupBy("key").count().where("count > 1").select(F.col("key").alias("copied_key"))
-    chosen = whole_rows(docs).withColumn("_row_key", row_key()).join(kept, F.col("_row_key") == F.col("kept_key"), "left_semi")
-    single = chosen.join(copies, F.col("_row_key") == F.col("copied_key"), "left_anti")
-    repeated = chosen.join(copies, F.col("_row_key") == F.col("copied_key"), "left_semi").dropDuplicates(["_row_key"])
+    chosen = merge_join(whole_rows(docs).withColumn("_row_key", row_key()), kept, F.col("_row_key") == F.col("kept_key"),
+                        "left_semi")
+    is_copy = F.col("_row_key") == F.col("copied_key")
+    single = merge_join(chosen, copies, is_copy, "left_anti")
+    repeated = merge_join(chosen, copies, is_copy, "left_semi").dropDuplicates(["_row_key"])
     return single.unionByName(repeated).select("row.*")

@@ -83,8 +83,8 @@ def test_links_are_complete(spark):
 def test_tables_of_fingerprints_are_not_broadcast(spark):
     """A table that grows with the corpus may not fit the driver, however small Spark takes it to be."""
     prints = spark.createDataFrame([(1, 7), (2, 6)], "node long, bits long")
-    for frame in (nd.linked_fingerprints(prints),
-                  nd.near_duplicate_groups(spark.createDataFrame([(1, "one text")], "doc_id long, text string"))):
+    docs = spark.createDataFrame([(1, "one text")], "doc_id long, text string")
+    for frame in (nd.linked_fingerprints(prints), nd.near_duplicate_groups(docs), nd.keep_one_of_each_group(spark, docs, "")):
         assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
 
 
