@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meltline.config import SEED, TARGETS
+from meltline.session import materialize
 
 FEATURES_COL = "_features"
 
@@ -117,7 +118,9 @@ def fit_outcome_model(train: DataFrame, features: list[str], categorical: list[s
                       targets: tuple[str, ...] = TARGETS, params: BoostParams = BoostParams()) -> OutcomeModel:
     """Fit the shared preprocessing and one regressor per target; no target sees another target."""
     prep = fit_preprocessing(train, features, categorical)
-    prepared = prep.transform(train.select(*features, *targets))
+    # Every fit reads its input several times. Stored vectors spare it preparing dozens of columns anew each time, in code
+    # that differs from fit to fit and has to be compiled again.
+    prepared = materialize(prep.transform(train.select(*features, *targets)).select(FEATURES_COL, *targets))
     bins = max_categories(prep)
 
     def fit(t: str) -> GBTRegressionModel:

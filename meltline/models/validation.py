@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meltline.config import KEY, N_FOLDS, TARGETS
 from meltline.session import list_files, materialize, path_exists
 from meltline.sources.tables import table_path
-from meltline.models.regressors import (BoostParams, OutcomeModel, fit_outcome_model,
+from meltline.models.regressors import (FEATURES_COL, BoostParams, OutcomeModel, fit_outcome_model,
                                         fit_preprocessing, gbt, max_categories)
 
 FOLD_THREADS = 5
@@ -120,13 +120,13 @@ def forward_selection(train: DataFrame, holdout: DataFrame, features: list[str],
     """Importance-ranked forward selection: rank features by a full fit's importances, then add them in
     groups while the holdout mean squared error improves; the best subset is marked selected."""
     prep = fit_preprocessing(train, features, categorical)
-    tr = prep.transform(train.where(F.col(target).isNotNull()))
-    ho = prep.transform(holdout.where(F.col(target).isNotNull()))
+    inputs = prep.stages[-1].getInputCols()
+    tr, ho = [materialize(prep.transform(rows.where(F.col(target).isNotNull())).select(*inputs, FEATURES_COL, target))
+              for rows in (train, holdout)]
     bins = max_categories(prep)
     full = gbt(target, params, bins).fit(tr)
     imp = full.featureImportances.toArray()
     ranked = [features[i] for i in sorted(range(len(features)), key=lambda i: (-imp[i], i))]
-    inputs = prep.stages[-1].getInputCols()
     col_of = dict(zip(features, inputs))
     ev = RegressionEvaluator(labelCol=target, predictionCol=f"{target}_pred", metricName="mse")
     steps: list[SelectionStep] = []

@@ -66,6 +66,21 @@ def test_targets_are_independent(spark, sf001, fit_rows):
         assert math.isclose(again[r["NPLV"]], r["TST_pred"], rel_tol=1e-12)
 
 
+def test_fit_prepares_its_rows_once(spark):
+    """Both targets' fits read stored vectors: each row is computed for the fills and for the vectors, not for every pass."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        seen.add(1)
+        return float(x % 7)
+
+    rows = spark.range(60).select(counted("id").alias("x"), F.col("id").cast("double").alias("TST"),
+                                  (F.col("id") / 100).alias("C"))
+    fit_outcome_model(rows, ["x"], [], params=BoostParams(max_iter=2))
+    assert seen.value == 2 * 60
+
+
 def test_test_predictions_cover_matrix_and_odd_rows(spark, sf001):
     preds = modeling.predict_test_heats(spark, sf001).collect()
     test = batch.test_feature_matrix(spark, sf001)
