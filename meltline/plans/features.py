@@ -178,6 +178,12 @@ def temperature_stats(values: DataFrame, heats: DataFrame | None = None,
     return out.select(KEY, *BLOW_T_COLUMNS)
 
 
+def paired_temperatures(readings: DataFrame, spans: DataFrame, **join_opts) -> DataFrame:
+    """``(NPLV, T)`` of each reading once per blow containing it, or once with a NULL T if none does."""
+    joined = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left", **join_opts)
+    return joined.select(KEY, F.when(F.col("VR_NACH").isNotNull(), F.col("T")).alias("T"))
+
+
 def blow_temperature_features(tables: PlantTables, once: bool = False) -> DataFrame:
     """Gas temperature during blows before the heat's end: mean, sample deviation, minimum, p10, p90.
 
@@ -193,9 +199,7 @@ def blow_temperature_features(tables: PlantTables, once: bool = False) -> DataFr
         in_blow = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left_semi",
                                  dim_rows_bound=counted_rows(tables.chronom))
         return temperature_stats(in_blow.select(KEY, "T"), readings.select(KEY).distinct(), bound)
-    joined = interval_pairs(readings, spans, "Time", "VR_NACH", "VR_KON", how="left",
-                            dim_rows_bound=counted_rows(tables.chronom))
-    matched = joined.select(KEY, F.when(F.col("VR_NACH").isNotNull(), F.col("T")).alias("T"))
+    matched = paired_temperatures(readings, spans, dim_rows_bound=counted_rows(tables.chronom))
     return temperature_stats(matched, values_bound=bound)
 
 

@@ -24,8 +24,7 @@ from pyspark.sql import types as T
 
 from meltline.config import BLOW_LABEL, KEY
 from meltline.operators.cutoff import before_cutoff
-from meltline.operators.intervals import interval_pairs
-from meltline.operators.joins import keyed_join
+from meltline.operators.joins import keyed_join, max_values_per_key
 from meltline.plans import features as fe
 from meltline.schemas import SCHEMAS
 from meltline.session import path_exists
@@ -156,8 +155,8 @@ def streaming_blow_temperature_features(spark: SparkSession, gas_dir: str, chron
         kept = store.where(F.col("kind") == "reading").select(KEY, F.col("t1").alias("Time"), "T")
         blows = store.where(F.col("kind") == "blow").select(
             KEY, F.col("t1").alias("VR_NACH"), F.col("t2").alias("VR_KON"))
-        pairs = interval_pairs(kept, blows, "Time", "VR_NACH", "VR_KON").select(KEY, "T")
-        result = fe.temperature_stats(pairs, kept.select(KEY).distinct())
+        # The readings alone bound a heat's different temperatures, so their join with the blows runs only once.
+        result = fe.temperature_stats(fe.paired_temperatures(kept, blows), values_bound=max_values_per_key(kept, KEY, "T"))
         result.write.mode("overwrite").parquet(os.path.join(paths.results, f"{BATCH}={batch_id}"))
 
     query = (events.writeStream.foreachBatch(recompute).option("checkpointLocation", paths.checkpoint)

@@ -4,6 +4,7 @@ import shutil
 
 import pytest
 
+from meltline.operators import quantiles
 from meltline.plans import features as fe
 from meltline.sources.tables import PlantTables
 from meltline.streaming import features as streams
@@ -37,3 +38,21 @@ def test_blow_stream_without_input(spark, plant, tmp_path):
     found = streams.streaming_blow_temperature_features(
         spark, str(tmp_path / "gas"), str(tmp_path / "chronom"), PlantTables(spark, plant), str(tmp_path / "job"))
     assert found.columns == ["NPLV", *fe.BLOW_T_COLUMNS] and found.count() == 0
+
+
+def test_blow_stream_joins_readings_to_blows_once(spark, plant, tmp_path, monkeypatch):
+    """It ends with the batch result, a heat without blows included, and runs no join only to size its groups."""
+    def sized(*_):
+        raise AssertionError("the joined rows were read to estimate their number")
+
+    tables = PlantTables(spark, plant)
+    want = sorted(fe.blow_temperature_features(tables).collect())
+    monkeypatch.setattr(quantiles, "buffer_fits", sized)
+    for name in ("gas", "chronom"):
+        (tmp_path / name).mkdir()
+        for file in (tmp_path / "tables" / f"{name}.parquet").glob("part-*.parquet"):
+            shutil.copy(file, tmp_path / name)
+    found = streams.streaming_blow_temperature_features(
+        spark, str(tmp_path / "gas"), str(tmp_path / "chronom"), tables, str(tmp_path / "job"))
+    rows = sorted(found.collect(), key=lambda r: r["NPLV"])
+    assert rows == want and [r["min_t_produvka"] for r in rows] == [100.0, None]
