@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -31,6 +33,7 @@ LOAD_ID = "load_id"
 LEDGER = "_ledger"
 MALFORMED = "_malformed_row"
 _LEDGER_SCHEMA = "table string, file string, load_id string, rows bigint"
+TABLE_THREADS = len(PLANT_TABLES)  # tables whose Spark jobs are submitted together
 
 
 @dataclass
@@ -135,44 +138,61 @@ def _is_loaded(spark: SparkSession, warehouse: str, table: str, ident: str) -> b
 
 def load_plant_csv(spark: SparkSession, csv_dir: str, warehouse: str, mode: str = "reload",
                    tables: tuple[str, ...] = PLANT_TABLES) -> LoadResult:
-    """Load every plant CSV file of ``csv_dir`` into ``warehouse``; ``mode`` is 'reload' or 'append'."""
+    """Load every plant CSV file of ``csv_dir`` into ``warehouse``; ``mode`` is 'reload' or 'append'.
+
+    The tables are loaded side by side, so that small ones don't leave the cluster idle.
+    """
     if mode not in ("reload", "append"):
         raise ValueError(f"mode must be 'reload' or 'append', got {mode!r}")
-    files = {t: v for t, v in list_csv_files(spark, csv_dir).items() if t in tables}
+    files = {t: v for t, v in sorted(list_csv_files(spark, csv_dir).items()) if t in tables}
     result = LoadResult(report=None)
-    for table, (path, ident) in sorted(files.items()):
-        if mode == "append" and _is_loaded(spark, warehouse, table, ident):
-            result.skipped.append(path)
-            continue
+    ledger = threading.Lock()  # two appends to one folder would remove each other's unfinished files
+
+    def load(table: str) -> dict[str, str]:
+        path, ident = files[table]
         typed, problems = read_csv_typed(spark, path, table)
         if problems:
-            result.rejected[path] = "; ".join(f"{c}: {m}" for c, m in problems.items())
-            log.warning("rejected %s: %s", path, result.rejected[path])
-            continue
-        out = typed.withColumn(LOAD_ID, F.lit(ident))
-        writer = out.write.partitionBy(LOAD_ID)
+            return problems
         target = os.path.join(warehouse, table)
-        if mode == "reload":
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+        (typed.withColumn(LOAD_ID, F.lit(ident)).write.partitionBy(LOAD_ID).mode("overwrite")
+         .option("partitionOverwriteMode", "static" if mode == "reload" else "dynamic").parquet(target))
         rows = spark.read.parquet(target).where(F.col(LOAD_ID) == ident).count()
-        spark.createDataFrame([(table, path, ident, rows)], _LEDGER_SCHEMA) \
-            .write.mode("append").parquet(os.path.join(warehouse, LEDGER))
-        result.loaded.append(path)
+        with ledger:
+            spark.createDataFrame([(table, path, ident, rows)], _LEDGER_SCHEMA) \
+                .write.mode("append").parquet(os.path.join(warehouse, LEDGER))
+        return {}
+
+    with ThreadPoolExecutor(TABLE_THREADS) as pool:
+        done = pool.map(lambda t: mode == "append" and _is_loaded(spark, warehouse, t, files[t][1]), files)
+        skipped = {t for t, is_loaded in zip(files, done, strict=True) if is_loaded}
+        result.skipped = [files[t][0] for t in files if t in skipped]
+        new = [t for t in files if t not in skipped]
+        for table, problems in zip(new, pool.map(load, new), strict=True):
+            path = files[table][0]
+            if problems:
+                result.rejected[path] = "; ".join(f"{c}: {m}" for c, m in problems.items())
+                log.warning("rejected %s: %s", path, result.rejected[path])
+            else:
+                result.loaded.append(path)
     rejected = set(result.rejected)
     result.report = load_report(spark, warehouse, tables=[t for t in tables if t in files and files[t][0] not in rejected])
     return result
 
 
+def _row_counts(spark: SparkSession, warehouse: str, tables: list[str]) -> dict[str, int]:
+    """Row counts of those ``tables`` that are loaded."""
+    def count(table: str) -> int | None:
+        p, fs = _hadoop(spark, os.path.join(warehouse, table))
+        return read_loaded(spark, warehouse, table).count() if fs.exists(p) else None
+
+    with ThreadPoolExecutor(TABLE_THREADS) as pool:
+        return {t: n for t, n in zip(tables, pool.map(count, tables), strict=True) if n is not None}
+
+
 def load_report(spark: SparkSession, warehouse: str, tables: list[str]) -> DataFrame:
     """One row per loaded table and declared column: table, column, declared type, table row count."""
     frames = []
-    for table in tables:
-        p, fs = _hadoop(spark, os.path.join(warehouse, table))
-        if not fs.exists(p):
-            continue
-        n = read_loaded(spark, warehouse, table).count()
+    for table, n in _row_counts(spark, warehouse, tables).items():
         rows = [(table, f.name, f.dataType.simpleString(), n) for f in SCHEMAS[table].fields]
         frames.append(spark.createDataFrame(rows, "table string, column string, type string, row_count bigint"))
     if not frames:
@@ -182,9 +202,4 @@ def load_report(spark: SparkSession, warehouse: str, tables: list[str]) -> DataF
 
 def table_row_counts(spark: SparkSession, warehouse: str, tables: list[str]) -> DataFrame:
     """``(table, row_count)`` of loaded tables."""
-    rows = []
-    for table in tables:
-        p, fs = _hadoop(spark, os.path.join(warehouse, table))
-        if fs.exists(p):
-            rows.append((table, read_loaded(spark, warehouse, table).count()))
-    return spark.createDataFrame(rows, "table string, row_count bigint")
+    return spark.createDataFrame(list(_row_counts(spark, warehouse, tables).items()), "table string, row_count bigint")

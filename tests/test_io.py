@@ -1,6 +1,7 @@
 """CSV loading, the prediction file, SQL feature blocks and spine errors, on small made-up files."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from meltline.jobs import batch
 from meltline.plans.spine import split_spine
 from meltline.plans.sql_blocks import sql_block
+from meltline.sources import csv_load
 from meltline.sources.csv_load import load_plant_csv, read_loaded
 from meltline.sources.sink import read_predictions_csv, write_predictions_csv
 from meltline.sources.tables import PlantTables
@@ -60,6 +62,22 @@ def test_append_never_loads_a_file_twice(spark, tmp_path):
     assert read_loaded(spark, wh, "lom").count() == 3
 
 
+def test_tables_are_loaded_side_by_side(spark, tmp_path, monkeypatch):
+    source, wh = tmp_path / "in", str(tmp_path / "wh")
+    source.mkdir()
+    write(source / "lom.csv", LOM_HEADER + "1.0,a,1,1\n")
+    write(source / "target_train.csv", "NPLV,TST,C\n1,1600.0,0.1\n")
+    both, read = threading.Barrier(2, timeout=60), csv_load.read_csv_typed
+
+    def read_together(*args):
+        both.wait()  # fails unless the other table is being loaded too
+        return read(*args)
+
+    monkeypatch.setattr(csv_load, "read_csv_typed", read_together)
+    assert len(load_plant_csv(spark, str(source), wh, "append").loaded) == 2
+    assert len(load_plant_csv(spark, str(source), wh, "append").skipped) == 2
+
+
 def test_prediction_file_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(3, 1650.123456789, 0.1), (1, 1600.0, 1e-17), (2, None, 0.3)],
                                "NPLV long, TST double, C double").repartition(3)
